@@ -1,0 +1,23 @@
+"""Each job against DuckDB SQL that states what it returns, on the sf0.01
+tables and on the small copy with nulls, repeated rows and repeated keys."""
+
+import pytest
+
+from fundtrace.plans import ingest
+from tests.compare import assert_same, data_dir
+
+CASES = {
+    "clean_transfers": (ingest.clean_transfers, ingest.CLEAN_TRANSFERS_SQL),
+    "transfer_quarantine": (ingest.transfer_quarantine, ingest.TRANSFER_QUARANTINE_SQL),
+    "ingest_validation_summary": (ingest.ingest_validation_summary, ingest.INGEST_VALIDATION_SUMMARY_SQL),
+    "transfer_versions": (ingest.transfer_versions, ingest.TRANSFER_VERSIONS_SQL),
+    "late_transfers": (ingest.late_transfers, ingest.LATE_TRANSFERS_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql(spark, name, scale):
+    job, sql = CASES[name]
+    folder = data_dir(scale)
+    assert_same(job(spark, folder), sql, folder)
