@@ -62,6 +62,14 @@ def clean(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return typed_clean(current_versions(feed, sorted(needed)), wanted)
 
 
+def clean_loaded(rows: DataFrame) -> DataFrame:
+    """Apply the clean-table filters and timestamp rule to rows loaded without
+    record ids or versions (such as CSV files); one row per kept line."""
+    valid = rows.where(~is_bad_amount(F.col("amount_paid")) & F.col("is_laundering").isNotNull())
+    typed = valid.withColumn("ts", parse_event_time(F.col("ts_text")))
+    return typed.select(*[c for c in CLEAN_COLUMNS if c != "txn_id"])
+
+
 def quarantine(feed: DataFrame) -> DataFrame:
     """Current versions that ingest rejects, with their raw values and reason."""
     return quarantine_of(rejection_reason(current_versions(feed)))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundtrace.operators.ingest import clean_loaded
 from fundtrace.schemas import (
     ACCOUNT_SCHEMA,
     CSV_SCHEMA,
@@ -47,6 +48,12 @@ def read_transfer_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def load_transfer_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load transfer CSV files as clean rows: positional binding, declared
+    types, then the clean-table filters and timestamp rule."""
+    return clean_loaded(read_transfer_csv(spark, path))
+
+
 def data_table(data_dir: str, name: str) -> str:
     """Path of one named Parquet table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
