@@ -150,3 +150,87 @@ def length_counts(cycles: DataFrame, max_length: int = 10) -> DataFrame:
         F.coalesce("laundering_cycles", F.lit(0)).cast("long").alias("laundering_cycles"),
         F.coalesce("laundering_edges", F.lit(0)).cast("long").alias("laundering_edges"),
     )
+
+
+def canonical_rotation(accounts):
+    """The same cycle rotated to start at its smallest account."""
+    n = F.size(accounts)
+    start = F.array_position(accounts, F.array_min(accounts)).cast("int")
+    return F.concat(F.slice(accounts, start, n - start + 1), F.slice(accounts, F.lit(1), start - 1))
+
+
+def cycles_through(
+    edge_table: DataFrame,
+    seeds: DataFrame,
+    max_length: int = 10,
+    path_budget: int = 500_000_000,
+) -> DataFrame:
+    """Every simple cycle of 2 to ``max_length`` accounts that uses at least
+    one of the ``seeds`` edges (``src, dst``), rotated to its smallest account.
+
+    Paths start with a seed edge and may visit any account not yet on them;
+    a cycle with several seed edges is found several times and kept once.
+    """
+    core = peel_to_core(link_edges(edge_table))
+    steps = core.select(F.col("src").alias("tip"), F.col("dst").alias("nxt"), F.col("lab").alias("step_lab"))
+    paths = checkpointed(
+        core.join(seeds.select("src", "dst").distinct(), ["src", "dst"], "left_semi").select(
+            F.col("src").alias("root"),
+            F.col("dst").alias("tip"),
+            F.array("src", "dst").alias("accounts"),
+            F.col("lab").cast("long").alias("lab"),
+        )
+    )
+    open_total = paths.count()
+    found = []
+    for length in range(2, max_length + 1):
+        if length < max_length:
+            grown = paths.join(steps, "tip").where(
+                (F.col("nxt") == F.col("root")) | ~F.array_contains("accounts", F.col("nxt"))
+            )
+        else:
+            grown = paths.join(steps.withColumnRenamed("nxt", "root"), ["tip", "root"]).withColumn("nxt", F.col("root"))
+        grown = checkpointed(grown.withColumn("lab", F.col("lab") + F.col("step_lab")))
+        found.append(
+            grown.where(F.col("nxt") == F.col("root")).select(
+                canonical_rotation(F.col("accounts")).alias("accounts"),
+                F.lit(length).alias("length"),
+                F.col("lab").alias("laundering_edges"),
+            )
+        )
+        if length == max_length:
+            break
+        paths = grown.where(F.col("nxt") != F.col("root")).select(
+            "root", F.col("nxt").alias("tip"), F.concat("accounts", F.array("nxt")).alias("accounts"), "lab"
+        )
+        open_now = paths.count()
+        if open_now == 0:
+            break
+        open_total += open_now
+        if open_total > path_budget:
+            raise CycleSearchBudgetExceeded(
+                f"cycle search reached {open_total} open paths at length {length + 1}, over its budget of {path_budget}"
+            )
+    cycles = reduce(DataFrame.unionByName, found).dropDuplicates(["accounts"])
+    return cycles.select(
+        F.array_join("accounts", ">").alias("path"),
+        "accounts",
+        F.col("length").cast("int").alias("length"),
+        F.col("laundering_edges").cast("long").alias("laundering_edges"),
+        F.lit("CYCLE").alias("pattern"),
+    )
+
+
+def cycle_edges(cycles: DataFrame) -> DataFrame:
+    """Every edge of every cycle, closing edge included: ``path, src, dst``."""
+    n = F.size("accounts")
+    idx = F.sequence(F.lit(0), n - 1)
+    return cycles.select(
+        "path",
+        F.explode(
+            F.transform(idx, lambda i: F.struct(
+                F.element_at("accounts", i + 1).alias("src"),
+                F.element_at("accounts", ((i + 1) % n) + 1).alias("dst"),
+            ))
+        ).alias("e"),
+    ).select("path", "e.src", "e.dst")
