@@ -5,7 +5,10 @@ Profiles are keyed aggregations joined back to the transfers with a
 null-safe key, instead of unordered window functions: the aggregation is
 partial-aggregated before its shuffle, so a hot account never becomes one
 window partition.  Distinct counts are exact by default; the approximate
-variant uses HyperLogLog++ sketches for very large inputs.
+variant uses HyperLogLog++ sketches for very large inputs.  Its default
+relative standard error of 2 % keeps every estimate within the larger of one
+and 15 % of the exact count on small and hot accounts alike; 5 % sketches
+are smaller but miss that bound on a few small accounts.
 """
 
 from __future__ import annotations
@@ -45,7 +48,7 @@ def format_dictionary(clean_rows: DataFrame) -> DataFrame:
     )
 
 
-def sender_profile(clean_rows: DataFrame, approximate: bool = False, rsd: float = 0.05) -> DataFrame:
+def sender_profile(clean_rows: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """Whole-history behaviour per sending account (null senders form one group)."""
     distinct = (lambda c: F.approx_count_distinct(c, rsd)) if approximate else F.count_distinct
     return clean_rows.groupBy("from_account").agg(
@@ -57,7 +60,7 @@ def sender_profile(clean_rows: DataFrame, approximate: bool = False, rsd: float
     )
 
 
-def receiver_profile(clean_rows: DataFrame, approximate: bool = False, rsd: float = 0.05) -> DataFrame:
+def receiver_profile(clean_rows: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """Whole-history behaviour per receiving account (null receivers form one group)."""
     distinct = (lambda c: F.approx_count_distinct(c, rsd)) if approximate else F.count_distinct
     return clean_rows.groupBy("to_account").agg(

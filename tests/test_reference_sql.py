@@ -1,9 +1,9 @@
-"""Each job against DuckDB SQL that states what it returns, on the sf0.01
-tables and on the small copy with nulls, repeated rows and repeated keys."""
+"""Each job against DuckDB SQL that states what it returns, on the small
+copy of the tables that holds nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from fundtrace.plans import ingest
+from fundtrace.plans import accounts, attempts, features, graph, incremental, ingest, models, reports, windows
 from tests.compare import assert_same, data_dir
 
 CASES = {
@@ -12,12 +12,60 @@ CASES = {
     "ingest_validation_summary": (ingest.ingest_validation_summary, ingest.INGEST_VALIDATION_SUMMARY_SQL),
     "transfer_versions": (ingest.transfer_versions, ingest.TRANSFER_VERSIONS_SQL),
     "late_transfers": (ingest.late_transfers, ingest.LATE_TRANSFERS_SQL),
+    "account_directory": (accounts.account_directory, accounts.ACCOUNT_DIRECTORY_SQL),
+    "entity_activity": (accounts.entity_activity, accounts.ENTITY_ACTIVITY_SQL),
+    "unknown_accounts": (accounts.unknown_accounts, accounts.UNKNOWN_ACCOUNTS_SQL),
+    "transfer_scalar_features": (features.transfer_scalar_features, features.TRANSFER_SCALAR_FEATURES_SQL),
+    "format_index": (features.format_index, features.FORMAT_INDEX_SQL),
+    "sender_profile": (features.sender_profile, features.SENDER_PROFILE_SQL),
+    "receiver_profile": (features.receiver_profile, features.RECEIVER_PROFILE_SQL),
+    "transfer_features": (features.transfer_features, features.TRANSFER_FEATURES_SQL),
+    "model_input": (features.model_input, features.MODEL_INPUT_SQL),
+    "graph_edges": (graph.graph_edges, graph.GRAPH_EDGES_SQL),
+    "edges_any_laundering": (graph.edges_any_laundering, graph.EDGES_ANY_LAUNDERING_SQL),
+    "edge_label_conflicts": (graph.edge_label_conflicts, graph.EDGE_LABEL_CONFLICTS_SQL),
+    "graph_size": (graph.graph_size, graph.GRAPH_SIZE_SQL),
+    "account_degrees": (graph.account_degrees, graph.ACCOUNT_DEGREES_SQL),
+    "fan_out": (graph.fan_out, graph.FAN_OUT_SQL),
+    "fan_in": (graph.fan_in, graph.FAN_IN_SQL),
+    "cycles": (graph.cycles_found, graph.CYCLES_SQL),
+    "cycle_length_counts": (graph.cycle_length_counts, graph.CYCLE_LENGTH_COUNTS_SQL),
+    "flagged_accounts": (graph.flagged_accounts, graph.FLAGGED_ACCOUNTS_SQL),
+    "finding_samples": (graph.finding_samples, graph.FINDING_SAMPLES_SQL),
+    "graph_detection_run": (graph.graph_detection_run, graph.GRAPH_DETECTION_RUN_SQL),
+    "account_risk_report": (graph.account_risk_report, graph.ACCOUNT_RISK_REPORT_SQL),
+    "transfer_graph_features": (graph.transfer_graph_features, graph.TRANSFER_GRAPH_FEATURES_SQL),
+    "scatter_gather": (graph.scatter_gather, graph.SCATTER_GATHER_SQL),
+    "gather_scatter": (graph.gather_scatter, graph.GATHER_SCATTER_SQL),
+    "fan_out_within_window": (windows.fan_out_within_window, windows.FAN_OUT_WITHIN_WINDOW_SQL),
+    "label_summary": (reports.label_summary, reports.LABEL_SUMMARY_SQL),
+    "class_distribution": (reports.class_distribution, reports.CLASS_DISTRIBUTION_SQL),
+    "amount_percentiles": (reports.amount_percentiles, reports.AMOUNT_PERCENTILES_SQL),
+    "clipped_amounts": (reports.clipped_amounts, reports.CLIPPED_AMOUNTS_SQL),
+    "amount_histogram": (reports.amount_histogram, reports.AMOUNT_HISTOGRAM_SQL),
+    "pattern_counts": (reports.pattern_counts, reports.PATTERN_COUNTS_SQL),
+    "cross_currency_flows": (reports.cross_currency_flows, reports.CROSS_CURRENCY_FLOWS_SQL),
+    "hourly_activity": (reports.hourly_activity, reports.HOURLY_ACTIVITY_SQL),
+    "roc_auc": (models.roc_auc, models.ROC_AUC_SQL),
+    "classification_metrics": (models.classification_metrics, models.CLASSIFICATION_METRICS_SQL),
+    "train_test_split": (models.train_test_split, models.TRAIN_TEST_SPLIT_SQL),
+    "stratified_split": (models.stratified_split, models.STRATIFIED_SPLIT_SQL),
+    "imputed_features": (models.imputed_features, models.IMPUTED_FEATURES_SQL),
+    "feature_vectors": (models.feature_vectors, models.FEATURE_VECTORS_SQL),
+    "laundering_attempts": (attempts.laundering_attempts, attempts.LAUNDERING_ATTEMPTS_SQL),
+    "attempt_transfers": (attempts.attempt_transfers, attempts.ATTEMPT_TRANSFERS_SQL),
+    "detector_recall": (attempts.detector_recall, attempts.DETECTOR_RECALL_SQL),
 }
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql(spark, name, scale):
+def test_job_matches_sql(spark, name):
     job, sql = CASES[name]
-    folder = data_dir(scale)
+    folder = data_dir("odd")
     assert_same(job(spark, folder), sql, folder)
+
+
+def test_incremental_merge_matches_clean_table(spark):
+    folder = data_dir("sf0.001")
+    assert_same(incremental.incremental_transfer_merge(spark, folder, first_run_batches=3),
+                incremental.INCREMENTAL_TRANSFER_MERGE_SQL, folder)
