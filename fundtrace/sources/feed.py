@@ -30,28 +30,35 @@ def read_pattern_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PATTERN_LINE_SCHEMA).parquet(path)
 
 
-def read_transfer_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_transfer_csv(spark: SparkSession, path: str, lenient: bool = False) -> DataFrame:
     """Read transfer CSV files with a header line whose names are ignored.
 
-    Fields bind by position to the eleven declared columns.  The reader runs
-    in FAILFAST mode, so a line with another number of fields, or a value
-    that does not fit its declared type, stops the load with an error.
-    Empty fields are nulls and the text ``NaN`` is a NaN amount.
+    Fields bind by position to the eleven declared columns.  By default the
+    reader runs in FAILFAST mode, so a line with another number of fields,
+    or a value that does not fit its declared type, stops the load with an
+    error; ``lenient=True`` turns such values into nulls instead.  Empty
+    fields are nulls and the text ``NaN`` is a NaN amount.
     """
     return (
         spark.read.schema(CSV_SCHEMA)
         .option("header", True)
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE" if lenient else "FAILFAST")
         .option("enforceSchema", True)
         .option("nanValue", "NaN")
         .csv(path)
     )
 
 
-def load_transfer_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_accounts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read account-listing CSV files with a header, binding the five declared
+    columns by position; account numbers and bank codes stay text."""
+    return spark.read.schema(ACCOUNT_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(path)
+
+
+def load_transfer_csv(spark: SparkSession, path: str, lenient: bool = False) -> DataFrame:
     """Load transfer CSV files as clean rows: positional binding, declared
     types, then the clean-table filters and timestamp rule."""
-    return clean_loaded(read_transfer_csv(spark, path))
+    return clean_loaded(read_transfer_csv(spark, path, lenient))
 
 
 def data_table(data_dir: str, name: str) -> str:
