@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtrace.operators import features
 from fundtrace.plans.common import CLEAN_SQL, clean_rows
-from fundtrace.session import fresh_path, persisted, write_table
+from fundtrace.session import checkpointed, fresh_path, write_table
 
 SENDER_COLUMNS = ["txn_id", "from_account", "to_account", "amount_paid", "payment_currency"]
 RECEIVER_COLUMNS = ["txn_id", "from_account", "to_account", "amount_received"]
@@ -40,8 +40,8 @@ def approx_receiver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The feature table and the payment-format dictionary it was coded with."""
-    rows = persisted(clean_rows(spark, data_dir))
-    dictionary = persisted(features.format_dictionary(rows))
+    rows = checkpointed(clean_rows(spark, data_dir))
+    dictionary = checkpointed(features.format_dictionary(rows))
     return features.feature_table(rows, dictionary), dictionary
 
 

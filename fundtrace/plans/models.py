@@ -85,11 +85,18 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.feature_vectors(models.impute(split_rows(spark, data_dir)))
 
 
-def _fit_and_score(rows: DataFrame, classifier, columns: list[str] = FEATURE_COLUMNS) -> DataFrame:
+def _fit(rows: DataFrame, classifier, columns: list[str] = FEATURE_COLUMNS):
+    """Fit on the train rows, kept in memory only while the model trains."""
     train = persisted(rows.where(F.col("split") == "train"))
-    fitted = models.fit(train, classifier, columns)
-    scored = models.score(fitted, rows.where(F.col("split") == "test"))
-    return persisted(scored)
+    try:
+        return models.fit(train, classifier, columns)
+    finally:
+        train.unpersist()
+
+
+def _fit_and_score(rows: DataFrame, classifier, columns: list[str] = FEATURE_COLUMNS) -> DataFrame:
+    fitted = _fit(rows, classifier, columns)
+    return checkpointed(models.score(fitted, rows.where(F.col("split") == "test")))
 
 
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +144,7 @@ def score_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every clean transfer with boosted trees fitted on the train rows;
     the scored table is written."""
     rows = split_rows(spark, data_dir)
-    train = persisted(rows.where(F.col("split") == "train"))
-    fitted = models.fit(train, models.boosted_trees())
+    fitted = _fit(rows, models.boosted_trees())
     scored = models.score(fitted, rows, ["txn_id", "split", "label"])
     return write_table(scored, fresh_path(spark, "scored_transfers"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtrace.operators import graph, reports
 from fundtrace.plans.common import CLEAN_SQL, clean_rows
 from fundtrace.plans.graph import CYCLES_CTE, detect, edge_table
-from fundtrace.session import persisted
+from fundtrace.session import checkpointed
 
 AMOUNT_COLUMNS = ["txn_id", "amount_paid", "is_laundering"]
 
@@ -30,7 +30,7 @@ def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clipped_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = persisted(clean_rows(spark, data_dir, AMOUNT_COLUMNS))
+    rows = checkpointed(clean_rows(spark, data_dir, AMOUNT_COLUMNS))
     return reports.clipped_amounts(rows, reports.amount_percentiles(rows))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtrace.operators import windows
+from fundtrace.operators import chains, windows
 from fundtrace.plans.common import CLEAN_SQL, clean_rows
 
 
@@ -26,3 +26,12 @@ SELECT account, receivers AS max_receivers, start AS window_start, n AS window_t
 FROM w
 QUALIFY row_number() OVER (PARTITION BY account ORDER BY receivers DESC, start) = 1 AND receivers >= 5
 """
+
+
+def stack_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Onward chains of at least three transfers, later and shrinking at each hop."""
+    rows = clean_rows(spark, data_dir, [
+        "txn_id", "ts", "from_account", "to_account", "amount_paid", "amount_received",
+        "payment_currency", "receiving_currency", "is_laundering",
+    ])
+    return chains.stack_chains(rows)
