@@ -2,10 +2,10 @@
 
 Deliveries are taken in ascending ``ingested_at``, one arrival window
 (a day by default) per batch, so rows with equal ``ingested_at`` always share
-a batch.  The table's progress records say where the last committed batch
+a batch.  The table's commit records say where the last committed batch
 ended; a restarted job continues after it.  A batch that failed before its
-progress record was written is merged again under the same number, which
-overwrites its partial partition.
+commit record was written is merged again under the same number as a new
+attempt, and its partial attempt is never read.
 """
 
 from __future__ import annotations
