@@ -5,9 +5,11 @@ pandas UDF."""
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -59,6 +61,11 @@ def split_hash(txn_id: Column, seed: int = 42) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
 
 
+# The UDF below runs in Python workers, which may not have this package on
+# their path; pickling this module's functions by value ships them with the job.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _name_key(values: pd.Series) -> pd.Series:
     def one(value):
         if value is None:
