@@ -24,7 +24,7 @@ def unknown_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_ops.unknown_accounts(rows, accounts(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 # DuckDB has no NFKC function; NFC gives the same key for composed and
 # decomposed accents, which is what the listing contains.
 

@@ -25,7 +25,7 @@ def clean_rows(spark: SparkSession, data_dir: str, columns: list[str] | None = N
     return ingest.clean(feed(spark, data_dir), columns)
 
 
-# DuckDB text of the clean transfers, shared by the reference SQL of the jobs.
+# DuckDB text of the clean transfers, shared by the SQL that states the jobs' results.
 CLEAN_SQL = """
 WITH cur AS (
   SELECT * FROM transfers

@@ -58,7 +58,7 @@ def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.model_input(table)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 
 FEATURES_CTE = CLEAN_SQL + """
 , fmt AS (

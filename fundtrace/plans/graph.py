@@ -157,7 +157,7 @@ def account_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.component_report(edge_table(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 
 EDGES_CTE = CLEAN_SQL + """
 , g AS (SELECT * FROM clean WHERE from_account IS NOT NULL AND to_account IS NOT NULL)

@@ -167,7 +167,7 @@ def model_with_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpointed(base).unionByName(checkpointed(with_graph))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 
 RULE_SCORES_CTE = CLEAN_SQL + """
 , s AS (

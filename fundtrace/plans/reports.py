@@ -53,7 +53,7 @@ def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_activity(clean_rows(spark, data_dir, ["txn_id", "ts", "is_laundering"]))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 
 LABEL_SUMMARY_SQL = CLEAN_SQL + """
 SELECT count(*) AS total, count_if(is_laundering = 1) AS laundering,
