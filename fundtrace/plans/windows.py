@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtrace.operators import chains, windows
 from fundtrace.plans.common import CLEAN_SQL, clean_rows
+from fundtrace.session import checkpointed
 
 
 def fan_out_within_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +36,20 @@ def stack_chains(spark: SparkSession, data_dir: str) -> DataFrame:
         "payment_currency", "receiving_currency", "is_laundering",
     ])
     return chains.stack_chains(rows)
+
+
+CHAIN_COLUMNS = [
+    "txn_id", "ts", "from_account", "to_account", "amount_paid", "amount_received",
+    "payment_currency", "receiving_currency", "is_laundering",
+]
+
+
+def currency_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each currency's value in US dollars, as the feed's own quotes imply."""
+    return chains.exchange_rates(clean_rows(spark, data_dir, CHAIN_COLUMNS))
+
+
+def random_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long onward chains through arbitrary accounts, compared in US dollars."""
+    rows = checkpointed(clean_rows(spark, data_dir, CHAIN_COLUMNS))
+    return chains.random_chains(rows, checkpointed(chains.exchange_rates(rows)))

@@ -57,3 +57,50 @@ def test_links_and_chains_match_brute_force(spark):
         assert {tuple(r) for r in chains.links(df).collect()} == brute_links(rows)
         got = {r["chain"] for r in chains.stack_chains(df).collect()}
         assert got == brute_chains(rows)
+
+
+def test_exchange_rates_are_median_quotes(spark):
+    rows = [
+        (1, datetime.datetime(2024, 3, 1), "A", "B", 100.0, 110.0, "Euro", "US Dollar", 0),
+        (2, datetime.datetime(2024, 3, 1), "A", "B", 100.0, 108.0, "Euro", "US Dollar", 0),
+        (3, datetime.datetime(2024, 3, 1), "A", "B", 112.0, 100.0, "US Dollar", "Euro", 0),
+        (4, datetime.datetime(2024, 3, 1), "A", "B", 5.0, 5.0, "Yen", "Yen", 0),
+    ]
+    rates = {r["currency"]: r["rate_to_base"] for r in chains.exchange_rates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert rates == {"Euro": 1.1, "US Dollar": 1.0}
+
+
+def brute_converted_links(rows, rates, gap_minutes=72 * 60, kept=0.8):
+    out = set()
+    for a in rows:
+        for b in rows:
+            if a[7] not in rates or b[6] not in rates:
+                continue
+            dt = (b[1] - a[1]).total_seconds() / 60
+            received, paid = a[5] * rates[a[7]], b[4] * rates[b[6]]
+            if a[3] == b[2] and 0 < dt <= gap_minutes and kept * received <= paid <= received:
+                out.add((a[0], b[0]))
+    return out
+
+
+def test_random_chain_links_match_brute_force(spark):
+    rows = made_up_rows(9, 80)
+    rates = {"Euro": 1.0, "Yen": 0.5}
+    rate_df = spark.createDataFrame(list(rates.items()), "currency string, rate_to_base double")
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {tuple(r) for r in chains.links(df, 72.0, 0.8, rates=rate_df, allow_return=True).collect()}
+    assert got == brute_converted_links(rows, rates)
+    found = {r["chain"] for r in chains.random_chains(df, rate_df).collect()}
+    link = brute_converted_links(rows, rates)
+    nxt, has_in = {}, {b for _, b in link}
+    for a, b in link:
+        nxt.setdefault(a, []).append(b)
+    want, stack = set(), [[a] for a in nxt if a not in has_in]
+    while stack:
+        path = stack.pop()
+        following = nxt.get(path[-1], [])
+        if (not following or len(path) == 10) and len(path) >= 4:
+            want.add(">".join(map(str, path)))
+        if len(path) < 10:
+            stack.extend(path + [b] for b in following)
+    assert found == want
