@@ -104,3 +104,16 @@ def test_random_chain_links_match_brute_force(spark):
         if len(path) < 10:
             stack.extend(path + [b] for b in following)
     assert found == want
+
+
+def test_chain_detectors_find_mostly_laundering(spark):
+    """Held-out check: the detectors never read labels, yet the chains they
+    report on the sf0.01 tables should consist mostly of laundering transfers
+    (the base rate is under 2 %)."""
+    from fundtrace.plans import windows
+    from tests.compare import data_dir
+
+    folder = data_dir("sf0.01")
+    for job in (windows.stack_chains, windows.random_chains):
+        found = job(spark, folder).agg({"transfers": "sum", "laundering_transfers": "sum"}).first()
+        assert found[0] and found[1] / found[0] >= 0.3
