@@ -81,8 +81,8 @@ FEATURES_CTE = CLEAN_SQL + """
   SELECT c.txn_id, c.amount_paid, c.amount_received,
          c.amount_received / (c.amount_paid + 1e-9) AS amount_ratio,
          CASE WHEN c.payment_currency IS NULL OR c.receiving_currency IS NULL THEN NULL
-              WHEN c.payment_currency <> c.receiving_currency THEN 1.0 ELSE 0.0 END AS is_cross_currency,
-         CASE WHEN c.ts IS NULL THEN NULL WHEN hour(c.ts) < 6 OR hour(c.ts) > 22 THEN 1.0 ELSE 0.0 END AS is_night,
+              WHEN c.payment_currency <> c.receiving_currency THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS is_cross_currency,
+         CASE WHEN c.ts IS NULL THEN NULL WHEN hour(c.ts) < 6 OR hour(c.ts) > 22 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS is_night,
          f.payment_format_idx, sp.from_tx_count, sp.from_tx_avg_amt, sp.from_tx_max_amt,
          sp.from_unique_destinations, rp.to_tx_count, rp.to_tx_avg_amt, rp.to_unique_sources,
          sp.from_currency_diversity, c.is_laundering
@@ -96,10 +96,10 @@ FEATURES_CTE = CLEAN_SQL + """
 TRANSFER_SCALAR_FEATURES_SQL = CLEAN_SQL + """
 SELECT txn_id,
        CASE WHEN payment_currency IS NULL OR receiving_currency IS NULL THEN NULL
-            WHEN payment_currency <> receiving_currency THEN 1.0 ELSE 0.0 END AS is_cross_currency,
+            WHEN payment_currency <> receiving_currency THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS is_cross_currency,
        amount_received / (amount_paid + 1e-9) AS amount_ratio,
        hour(ts)::INT AS hour,
-       CASE WHEN ts IS NULL THEN NULL WHEN hour(ts) < 6 OR hour(ts) > 22 THEN 1.0 ELSE 0.0 END AS is_night
+       CASE WHEN ts IS NULL THEN NULL WHEN hour(ts) < 6 OR hour(ts) > 22 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS is_night
 FROM clean
 """
 

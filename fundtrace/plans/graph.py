@@ -214,22 +214,22 @@ GRAPH_EDGES_SQL = EDGES_CTE + "SELECT * FROM edges"
 
 EDGES_ANY_LAUNDERING_SQL = CLEAN_SQL + """
 SELECT from_account AS src, to_account AS dst, count(*) AS transfers,
-       count_if(is_laundering = 1) AS laundering_transfers,
-       CASE WHEN count_if(is_laundering = 1) > 0 THEN 1 ELSE 0 END::INT AS is_laundering
+       CAST(count_if(is_laundering = 1) AS BIGINT) AS laundering_transfers,
+       CASE WHEN CAST(count_if(is_laundering = 1) AS BIGINT) > 0 THEN 1 ELSE 0 END::INT AS is_laundering
 FROM clean WHERE from_account IS NOT NULL AND to_account IS NOT NULL GROUP BY 1, 2
 """
 
 EDGE_LABEL_CONFLICTS_SQL = CLEAN_SQL + """
 SELECT from_account AS src, to_account AS dst, count(*) AS transfers,
-       count_if(is_laundering = 1) AS laundering_transfers, max(txn_id) AS last_txn_id,
+       CAST(count_if(is_laundering = 1) AS BIGINT) AS laundering_transfers, max(txn_id) AS last_txn_id,
        max(CASE WHEN is_laundering = 1 THEN txn_id END) AS last_laundering_txn_id
 FROM clean WHERE from_account IS NOT NULL AND to_account IS NOT NULL GROUP BY 1, 2
-HAVING arg_max(is_laundering, txn_id) = 0 AND count_if(is_laundering = 1) > 0
+HAVING arg_max(is_laundering, txn_id) = 0 AND CAST(count_if(is_laundering = 1) AS BIGINT) > 0
 """
 
 GRAPH_SIZE_SQL = EDGES_CTE + """
 SELECT (SELECT count(*) FROM degrees) AS nodes, count(*) AS edges,
-       count_if(src = dst) AS self_loops, count_if(transfers > 1) AS multi_transfer_edges
+       CAST(count_if(src = dst) AS BIGINT) AS self_loops, CAST(count_if(transfers > 1) AS BIGINT) AS multi_transfer_edges
 FROM edges
 """
 
@@ -242,7 +242,7 @@ FAN_IN_SQL = EDGES_CTE + "SELECT * FROM fan_in"
 CYCLES_SQL = CYCLES_CTE + "SELECT * FROM cycles"
 
 CYCLE_LENGTH_COUNTS_SQL = CYCLES_CTE + """
-SELECT l.length::INT AS length, count(c.path) AS cycles, coalesce(count_if(c.laundering_edges >= 1), 0) AS laundering_cycles,
+SELECT l.length::INT AS length, count(c.path) AS cycles, coalesce(CAST(count_if(c.laundering_edges >= 1) AS BIGINT), 0) AS laundering_cycles,
        coalesce(sum(c.laundering_edges), 0)::BIGINT AS laundering_edges
 FROM range(2, 11) l(length) LEFT JOIN cycles c ON c.length = l.length GROUP BY l.length
 """
@@ -295,10 +295,10 @@ TRANSFER_GRAPH_FEATURES_SQL = CYCLES_CTE + """
 SELECT c.txn_id,
        coalesce(df.out_degree, 0)::BIGINT AS from_out_degree, coalesce(df.in_degree, 0)::BIGINT AS from_in_degree,
        coalesce(dt.out_degree, 0)::BIGINT AS to_out_degree, coalesce(dt.in_degree, 0)::BIGINT AS to_in_degree,
-       CASE WHEN mf.account IS NULL THEN 0.0 ELSE 1.0 END AS from_in_cycle,
-       CASE WHEN mt.account IS NULL THEN 0.0 ELSE 1.0 END AS to_in_cycle,
-       CASE WHEN fo.account IS NULL THEN 0.0 ELSE 1.0 END AS from_fan_out,
-       CASE WHEN fi.account IS NULL THEN 0.0 ELSE 1.0 END AS to_fan_in
+       CASE WHEN mf.account IS NULL THEN 0.0::DOUBLE ELSE 1.0::DOUBLE END AS from_in_cycle,
+       CASE WHEN mt.account IS NULL THEN 0.0::DOUBLE ELSE 1.0::DOUBLE END AS to_in_cycle,
+       CASE WHEN fo.account IS NULL THEN 0.0::DOUBLE ELSE 1.0::DOUBLE END AS from_fan_out,
+       CASE WHEN fi.account IS NULL THEN 0.0::DOUBLE ELSE 1.0::DOUBLE END AS to_fan_in
 FROM clean c
 LEFT JOIN degrees df ON df.account = c.from_account LEFT JOIN degrees dt ON dt.account = c.to_account
 LEFT JOIN members mf ON mf.account = c.from_account LEFT JOIN members mt ON mt.account = c.to_account

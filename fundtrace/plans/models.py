@@ -172,11 +172,11 @@ def model_with_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
 RULE_SCORES_CTE = CLEAN_SQL + """
 , s AS (
   SELECT txn_id, is_laundering::DOUBLE AS label,
-         0.4 * coalesce(CASE WHEN ts IS NULL THEN NULL WHEN hour(ts) < 6 OR hour(ts) > 22 THEN 1.0 ELSE 0.0 END, 0.0)
+         0.4 * coalesce(CASE WHEN ts IS NULL THEN NULL WHEN hour(ts) < 6 OR hour(ts) > 22 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END, 0.0)
        + 0.3 * coalesce(CASE WHEN payment_currency IS NULL OR receiving_currency IS NULL THEN NULL
-                             WHEN payment_currency <> receiving_currency THEN 1.0 ELSE 0.0 END, 0.0)
+                             WHEN payment_currency <> receiving_currency THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END, 0.0)
        + 0.3 * coalesce(CASE WHEN payment_format IS NULL THEN NULL
-                             WHEN payment_format IN ('Wire', 'Cash', 'Bitcoin') THEN 1.0 ELSE 0.0 END, 0.0) AS score
+                             WHEN payment_format IN ('Wire', 'Cash', 'Bitcoin') THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END, 0.0) AS score
   FROM clean
 )
 """
@@ -184,7 +184,7 @@ RULE_SCORES_CTE = CLEAN_SQL + """
 ROC_AUC_SQL = RULE_SCORES_CTE + """
 , r AS (SELECT label, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2.0 AS mid
         FROM s WHERE label IN (0.0, 1.0))
-, k AS (SELECT count_if(label = 1.0) AS positives, count_if(label = 0.0) AS negatives,
+, k AS (SELECT CAST(count_if(label = 1.0) AS BIGINT) AS positives, CAST(count_if(label = 0.0) AS BIGINT) AS negatives,
                sum(CASE WHEN label = 1.0 THEN mid ELSE 0 END) AS rank_sum FROM r)
 SELECT positives, negatives,
        CASE WHEN positives = 0 OR negatives = 0 THEN NULL

@@ -56,14 +56,14 @@ def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- DuckDB SQL stating each result
 
 LABEL_SUMMARY_SQL = CLEAN_SQL + """
-SELECT count(*) AS total, count_if(is_laundering = 1) AS laundering,
-       round(count_if(is_laundering = 1) * 100.0 / nullif(count(*), 0), 2)::DOUBLE AS laundering_pct
+SELECT count(*) AS total, CAST(count_if(is_laundering = 1) AS BIGINT) AS laundering,
+       round(CAST(count_if(is_laundering = 1) AS BIGINT) * 100.0 / nullif(count(*), 0), 2)::DOUBLE AS laundering_pct
 FROM clean
 """
 
 CLASS_DISTRIBUTION_SQL = CLEAN_SQL + """
-SELECT 'Laundering' AS class, count_if(is_laundering = 1) AS count FROM clean
-UNION ALL SELECT 'Legitimate', count(*) - count_if(is_laundering = 1) FROM clean
+SELECT 'Laundering' AS class, CAST(count_if(is_laundering = 1) AS BIGINT) AS count FROM clean
+UNION ALL SELECT 'Legitimate', count(*) - CAST(count_if(is_laundering = 1) AS BIGINT) FROM clean
 """
 
 AMOUNT_PERCENTILES_SQL = CLEAN_SQL + """
@@ -111,16 +111,16 @@ FROM k
 """
 
 CROSS_CURRENCY_FLOWS_SQL = CLEAN_SQL + """
-SELECT payment_currency, receiving_currency, count(*) AS transfers, count_if(is_laundering = 1) AS laundering,
+SELECT payment_currency, receiving_currency, count(*) AS transfers, CAST(count_if(is_laundering = 1) AS BIGINT) AS laundering,
        CASE WHEN payment_currency IS NULL OR receiving_currency IS NULL THEN NULL
-            WHEN payment_currency <> receiving_currency THEN 1.0 ELSE 0.0 END AS is_cross_currency,
+            WHEN payment_currency <> receiving_currency THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS is_cross_currency,
        sum(amount_paid) AS paid_total
 FROM clean GROUP BY 1, 2
 """
 
 HOURLY_ACTIVITY_SQL = CLEAN_SQL + """
-SELECT h.hour::INT AS hour, count(c.txn_id) AS transfers, coalesce(count_if(c.is_laundering = 1), 0) AS laundering,
-       CASE WHEN h.hour < 6 OR h.hour > 22 THEN 1.0 ELSE 0.0 END AS is_night
+SELECT h.hour::INT AS hour, count(c.txn_id) AS transfers, coalesce(CAST(count_if(c.is_laundering = 1) AS BIGINT), 0) AS laundering,
+       CASE WHEN h.hour < 6 OR h.hour > 22 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS is_night
 FROM range(24) h(hour) LEFT JOIN clean c ON hour(c.ts) = h.hour AND c.ts IS NOT NULL
 GROUP BY h.hour
 """

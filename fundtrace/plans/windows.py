@@ -18,7 +18,7 @@ FAN_OUT_WITHIN_WINDOW_SQL = CLEAN_SQL + """
 , g AS (SELECT * FROM clean WHERE ts IS NOT NULL AND from_account IS NOT NULL AND to_account IS NOT NULL)
 , w AS (
   SELECT a.from_account AS account, a.ts AS start,
-         count(DISTINCT b.to_account) AS receivers, count(*) AS n, count_if(b.is_laundering = 1) AS l
+         count(DISTINCT b.to_account) AS receivers, count(*) AS n, CAST(count_if(b.is_laundering = 1) AS BIGINT) AS l
   FROM (SELECT DISTINCT from_account, ts FROM g) a
   JOIN g b ON b.from_account = a.from_account AND b.ts >= a.ts AND b.ts <= a.ts + INTERVAL 24 HOUR
   GROUP BY 1, 2
