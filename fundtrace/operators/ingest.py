@@ -91,42 +91,30 @@ def quarantine_of(judged: DataFrame) -> DataFrame:
 def validation_summary(feed: DataFrame) -> DataFrame:
     """One-row data-quality report of a feed load.
 
-    Two aggregation levels: per ``(txn_id, ingested_at)`` and per ``txn_id``
-    (both partial-aggregated before their shuffle), then one global row.
+    One aggregation per ``txn_id`` (delivered rows, distinct versions and the
+    current version's fields), then one global row: the feed is shuffled a
+    single time.
     """
-    per_version = feed.groupBy("txn_id", "ingested_at").agg(F.count(F.lit(1)).alias("copies"))
-    per_record = per_version.groupBy("txn_id").agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("versions"),
+    current = F.max_by(F.struct("ts_text", "amount_paid", "is_laundering"), "ingested_at")
+    per_record = feed.groupBy("txn_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("ingested_at").alias("versions"),
+        current.alias("v"),
+    )
+    judged = rejection_reason(per_record.select("rows", "versions", "v.*")).withColumn(
+        "ts", parse_event_time(F.col("ts_text"))
     )
-    delivery = per_record.agg(
+    report = judged.agg(
         F.sum("rows").alias("delivered_rows"),
         F.count(F.lit(1)).alias("distinct_records"),
         (F.sum("rows") - F.sum("versions")).alias("identical_repeats"),
         F.count_if(F.col("versions") >= 2).alias("corrected_records"),
-    )
-    judged = rejection_reason(current_versions(feed)).withColumn(
-        "ts", parse_event_time(F.col("ts_text"))
-    )
-    outcome = judged.agg(
         F.count_if(F.col("reason") == "bad_amount").alias("bad_amount_rows"),
         F.count_if(F.col("reason") == "null_label").alias("null_label_rows"),
         F.count_if(F.col("reason").isNull()).alias("clean_rows"),
         F.count_if(F.col("reason").isNull() & F.col("ts").isNull()).alias("bad_ts_rows"),
     )
-    joined = delivery.join(outcome, how="inner")
-    return joined.select(
-        *(F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in [
-            "delivered_rows",
-            "distinct_records",
-            "identical_repeats",
-            "corrected_records",
-            "bad_amount_rows",
-            "null_label_rows",
-            "clean_rows",
-            "bad_ts_rows",
-        ])
-    )
+    return report.select(*(F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in report.columns))
 
 
 def corrected_versions(feed: DataFrame) -> DataFrame:
