@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtrace.operators import chains, windows
+from fundtrace.operators import chains, groups, windows
 from fundtrace.plans.common import CLEAN_SQL, clean_rows
 from fundtrace.session import checkpointed
 
@@ -53,3 +53,9 @@ def random_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long onward chains through arbitrary accounts, compared in US dollars."""
     rows = checkpointed(clean_rows(spark, data_dir, CHAIN_COLUMNS))
     return chains.random_chains(rows, checkpointed(chains.exchange_rates(rows)))
+
+
+def bipartite_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of senders that all paid the same receivers within four days."""
+    rows = clean_rows(spark, data_dir, ["txn_id", "ts", "from_account", "to_account"])
+    return groups.bipartite_groups(rows)
