@@ -3,6 +3,7 @@ ensembles, the model stage and transfer scoring."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -108,11 +109,18 @@ def boosted_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_evaluate(rows: DataFrame) -> DataFrame:
-    """Both models on one split and one train-mean imputation; eight metrics each."""
-    results = []
-    for name, classifier in (("RandomForest", models.random_forest()), ("GBT", models.boosted_trees())):
-        scored = _fit_and_score(rows, classifier)
-        results.append(checkpointed(metrics.model_metrics(name, scored)))
+    """Both models on one split and one train-mean imputation; eight metrics each.
+
+    The two pipelines are fitted from two driver threads at once: boosting
+    runs many small sequential jobs, and the forest's jobs fill the executor
+    slots they leave idle.
+    """
+    def one(entry):
+        name, classifier = entry
+        return checkpointed(metrics.model_metrics(name, _fit_and_score(rows, classifier)))
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        results = list(pool.map(one, (("RandomForest", models.random_forest()), ("GBT", models.boosted_trees()))))
     return reduce(DataFrame.unionByName, results)
 
 
