@@ -168,11 +168,15 @@ def model_with_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "txn_id", *(F.col(c).cast("double").alias(c) for c in GRAPH_FEATURE_COLUMNS)
     )
     wide = checkpointed(rows.join(graph_features, "txn_id"))
-    base = metrics.model_metrics("base", _fit_and_score(wide, models.boosted_trees()))
-    with_graph = metrics.model_metrics(
-        "graph", _fit_and_score(wide, models.boosted_trees(), FEATURE_COLUMNS + GRAPH_FEATURE_COLUMNS)
-    )
-    return checkpointed(base).unionByName(checkpointed(with_graph))
+
+    def one(entry):
+        name, columns = entry
+        return checkpointed(metrics.model_metrics(name, _fit_and_score(wide, models.boosted_trees(), columns)))
+
+    variants = (("base", FEATURE_COLUMNS), ("graph", FEATURE_COLUMNS + GRAPH_FEATURE_COLUMNS))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        base, with_graph = pool.map(one, variants)
+    return base.unionByName(with_graph)
 
 
 # ---------------------------------------------------------------- DuckDB SQL stating each result
