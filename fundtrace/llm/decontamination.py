@@ -89,7 +89,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     def prints(of: Column) -> Column:
         def all_of(hashes: Column) -> Column:
-            whole = [hashes_of(hashes, n, lambda g, n=n: F.xxhash64(F.lit(n), g)) for n in short]
+            whole = [hashes_of(hashes, n, lambda g: F.xxhash64(F.size(g), g)) for n in short]
             return F.concat(let(hashes_of(hashes, GRAM, lambda g: F.xxhash64(g)), winnowed), *whole)
 
         return let(F.transform(of, lambda w: F.xxhash64(w)), all_of)

@@ -38,9 +38,12 @@ from fundtrace.session import checkpointed, fresh_path, write_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PERCENT = 75
-COUNTERS = 1 << 20
+COUNTERS = 1 << 19
 COUNTER_PARTS = 64
 
+#: Id tables up to this many rows (some tens of MB) go to every executor; larger ones are joined by shuffling.
+BROADCAST_ROWS = 1_000_000
+
 
 def text_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """``(row, sorted distinct shingles)`` of every text that has words."""
@@ -138,8 +141,9 @@ def _index_lists(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return write_table(sorted_rows.mapInArrow(shared, "shingle bigint, node bigint, size int, place int"), fresh_path(spark, "index-lists"))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose full sets reach the threshold."""
+def _linked(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b`` whose full sets reach the threshold."""
+    sets = _sets_of(docs, rows, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -149,8 +153,9 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _sets_of(docs: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, shingles`` of the given nodes, from one document of each."""
-    wanted = rows.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id").select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    wanted = checkpointed(rows.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+    texts = docs.join(wanted, "doc_id").select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,8 +166,7 @@ def _sets_of(docs: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
                     values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets).view(np.int64)))
                     yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in sets], pa.int64()), values], ["node", "shingles"])
 
-    sets = texts.mapInArrow(build, "node bigint, shingles array<bigint>").dropDuplicates(["node"])
-    return write_table(sets, fresh_path(docs.sparkSession, "shingle-sets"))
+    return write_table(texts.mapInArrow(build, "node bigint, shingles array<bigint>"), fresh_path(docs.sparkSession, "shingle-sets"))
 
 
 def _left_over(lists: DataFrame, labels: DataFrame, led: DataFrame) -> DataFrame:
@@ -230,13 +234,11 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     leader = lists.groupBy("shingle").agg(F.min(F.struct((F.col("place") / F.col("size")).alias("at"), F.col("node"), F.col("size"))).alias("leader"))
     led = lists.join(leader, "shingle").where((F.col("node") != F.col("leader.node")) & (PERCENT * F.greatest("size", "leader.size") <= 100 * F.least("size", "leader.size")))
     led = checkpointed(led.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
-    nodes = lists.select("node").distinct()
-    sets = _sets_of(docs, rows, nodes)
     ids = rows.where(F.col("node").isNotNull()).groupBy("doc_id").agg(F.min("node").alias("a"), F.collect_set("node").alias("all")).where(F.size("all") > 1)
-    links = checkpointed(_linked(led, sets).unionByName(ids.select("a", F.explode("all").alias("b")).where("a < b")))
+    links = checkpointed(_linked(docs, rows, led).unionByName(ids.select("a", F.explode("all").alias("b")).where("a < b")))
     labels = _labels(links)
-    more = checkpointed(_linked(_left_over(lists, labels, led), sets))
-    labels = _labels(links.unionByName(more)) if more.take(1) else labels
+    more = checkpointed(_left_over(lists, labels, led))
+    labels = _labels(links.unionByName(_linked(docs, rows, more)))
     named = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
