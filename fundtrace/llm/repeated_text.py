@@ -140,7 +140,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
+            for row in np.flatnonzero(batch.column(3).is_valid().to_numpy(zero_copy_only=False)).tolist():
                 data = np.frombuffer(batch.column(2)[row].as_buffer(), np.uint8)
                 spans = sorted((p["first"], p["last"]) for p in batch.column(3)[row].as_py())
                 at = 0
@@ -160,7 +160,8 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(repeated)) for c in batch.columns[1:]], ["id", "tie", "first"])
 
     open_runs = found.where("open").groupBy("id", "tie").agg(F.collect_list(F.struct("first", "last")).alias("places"))
-    rows = docs.join(open_runs, ["id", "tie"]).select("id", "tie", "text", "places").mapInArrow(suffixes, f"suffix bigint, id {id_type}, tie bigint, first int")
+    # A left join, like the one that removes the repeats later, so that both use one shuffle of the texts.
+    rows = docs.join(open_runs, ["id", "tie"], "left").select("id", "tie", "text", "places").mapInArrow(suffixes, f"suffix bigint, id {id_type}, tie bigint, first int")
     single = rows.repartition("suffix").sortWithinPartitions("suffix").mapInArrow(again, f"id {id_type}, tie bigint, first int")
     ranges = found.where("tied").select("id", "tie", "first", "last").unionByName(single.select("id", "tie", "first", F.col("first").alias("last")))
     return ranges.groupBy("id", "tie").agg(F.collect_list(F.struct("first", "last")).alias("places"))
