@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # The one timestamp text form the feed promises: yyyy/MM/dd HH:mm.
-EVENT_TIME_PATTERN = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+EVENT_TIME_PATTERN = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2})\z"
 
 
 def parse_event_time(text: Column) -> Column:
@@ -31,6 +31,22 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_PATTERN), parsed)
 
 
+def wall_hour(ts: Column, whole_day: bool = False) -> Column:
+    """The start of a zone-less time's hour, or of its day, also zone-less."""
+    hour = F.lit(0) if whole_day else F.hour(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), hour, F.lit(0), F.lit(0))
+
+
+def wall_minutes(ts: Column) -> Column:
+    """Minutes since 1970-01-01 00:00 on the wall clock, with no zone shift."""
+    return F.unix_date(F.to_date(ts)).cast("long") * 1440 + F.hour(ts) * 60 + F.minute(ts)
+
+
+def wall_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 on the wall clock, with no zone shift."""
+    return wall_minutes(ts) * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def is_bad_amount(amount: Column) -> Column:
     """True when an amount paid is null, NaN, zero or negative."""
     return amount.isNull() | F.isnan(amount) | (amount <= 0)

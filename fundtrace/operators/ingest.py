@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtrace.functions.columns import is_bad_amount, parse_event_time
+from fundtrace.functions.columns import is_bad_amount, parse_event_time, wall_micros
 from fundtrace.schemas import CLEAN_COLUMNS, FEED_SCHEMA
 
 _VERSION_FIELDS = [f.name for f in FEED_SCHEMA.fields if f.name != "txn_id"]
@@ -148,7 +148,7 @@ def late_arrivals(feed: DataFrame, clean_rows: DataFrame, min_delay_hours: float
     """Clean transfers whose first delivery came more than ``min_delay_hours``
     after their event time."""
     first = feed.groupBy("txn_id").agg(F.min("ingested_at").alias("first_arrival"))
-    delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("first_arrival")) / 3.6e9
+    delay = (wall_micros(F.col("first_arrival")) - wall_micros(F.col("ts"))) / 3.6e9
     return (
         clean_rows.where(F.col("ts").isNotNull())
         .select("txn_id", "ts")

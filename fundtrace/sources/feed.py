@@ -44,6 +44,7 @@ def read_transfer_csv(spark: SparkSession, path: str, lenient: bool = False) ->
         .option("header", True)
         .option("mode", "PERMISSIVE" if lenient else "FAILFAST")
         .option("enforceSchema", True)
+        .option("columnPruning", False)  # else lines of a wrong length pass where a job reads few columns
         .option("nanValue", "NaN")
         .csv(path)
     )

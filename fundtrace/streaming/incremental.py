@@ -10,12 +10,20 @@ attempt, and its partial attempt is never read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundtrace.functions.columns import wall_hour
 from fundtrace.streaming.versions import VersionTable, clean_table, merge_batch, progress
 
 
+def _time(value: datetime) -> Column:
+    """A zone-less literal; Spark reads a plain Python time as a zoned one."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def merge_in_batches(feed: DataFrame, table: VersionTable, window: str = "day", max_batches: int | None = None) -> int:
     """Merge the feed's pending deliveries; returns the number of batches merged.
 
@@ -24,14 +32,14 @@ def merge_in_batches(feed: DataFrame, table: VersionTable, window: str = "day",
     """
     spark = feed.sparkSession
     done = progress(spark, table).agg(F.max("batch").alias("batch"), F.max("upper_ingested_at").alias("upper")).first()
-    pending = feed if done["upper"] is None else feed.where(F.col("ingested_at") > F.lit(done["upper"]))
-    bucket = F.date_trunc(window, "ingested_at")
+    pending = feed if done["upper"] is None else feed.where(F.col("ingested_at") > _time(done["upper"]))
+    bucket, length = wall_hour(F.col("ingested_at"), window == "day"), timedelta(days=1) if window == "day" else timedelta(hours=1)
     starts = sorted(r[0] for r in pending.select(bucket.alias("b")).distinct().collect())
     if max_batches is not None:
         starts = starts[:max_batches]
     first = 0 if done["batch"] is None else done["batch"] + 1
     for offset, start in enumerate(starts):
-        merge_batch(pending.where(bucket == F.lit(start)), table, first + offset)
+        merge_batch(pending.where((F.col("ingested_at") >= _time(start)) & (F.col("ingested_at") < _time(start + length))), table, first + offset)
     return len(starts)
 
 
