@@ -69,6 +69,14 @@ def core_accounts(edge_table: DataFrame) -> DataFrame:
     )
 
 
+def _check_budget(open_paths: int, length: int, path_budget: int) -> None:
+    """Called before a round is written, whenever its size could pass the budget."""
+    if open_paths > path_budget:
+        raise CycleSearchBudgetExceeded(
+            f"cycle search would reach {open_paths} open paths at length {length + 1}, over its budget of {path_budget}"
+        )
+
+
 def simple_cycles(
     edge_table: DataFrame,
     max_length: int = 10,
@@ -93,7 +101,8 @@ def simple_cycles(
             F.col("lab").cast("long").alias("lab"),
         )
     )
-    open_total = paths.count()
+    open_total = open_now = paths.count()
+    widest = steps.groupBy("tip").count().agg(F.max("count")).first()[0] or 0
     found = []
     for length in range(2, max_length + 1):
         if length < max_length:
@@ -104,6 +113,8 @@ def simple_cycles(
         else:
             closing = steps.withColumnRenamed("nxt", "root")
             grown = paths.join(closing, ["tip", "root"]).withColumn("nxt", F.col("root"))
+        if length < max_length and open_total + open_now * widest > path_budget:
+            _check_budget(open_total + grown.where(F.col("nxt") != F.col("root")).count(), length, path_budget)
         grown = checkpointed(grown.withColumn("lab", F.col("lab") + F.col("step_lab")))
         found.append(
             grown.where(F.col("nxt") == F.col("root")).select(
@@ -122,10 +133,6 @@ def simple_cycles(
         if open_now == 0:
             break
         open_total += open_now
-        if open_total > path_budget:
-            raise CycleSearchBudgetExceeded(
-                f"cycle search reached {open_total} open paths at length {length + 1}, over its budget of {path_budget}"
-            )
     cycles = reduce(DataFrame.unionByName, found)
     return cycles.select(
         F.array_join("accounts", ">").alias("path"),
@@ -181,7 +188,8 @@ def cycles_through(
             F.col("lab").cast("long").alias("lab"),
         )
     )
-    open_total = paths.count()
+    open_total = open_now = paths.count()
+    widest = steps.groupBy("tip").count().agg(F.max("count")).first()[0] or 0
     found = []
     for length in range(2, max_length + 1):
         if length < max_length:
@@ -190,6 +198,8 @@ def cycles_through(
             )
         else:
             grown = paths.join(steps.withColumnRenamed("nxt", "root"), ["tip", "root"]).withColumn("nxt", F.col("root"))
+        if length < max_length and open_total + open_now * widest > path_budget:
+            _check_budget(open_total + grown.where(F.col("nxt") != F.col("root")).count(), length, path_budget)
         grown = checkpointed(grown.withColumn("lab", F.col("lab") + F.col("step_lab")))
         found.append(
             grown.where(F.col("nxt") == F.col("root")).select(
@@ -207,10 +217,6 @@ def cycles_through(
         if open_now == 0:
             break
         open_total += open_now
-        if open_total > path_budget:
-            raise CycleSearchBudgetExceeded(
-                f"cycle search reached {open_total} open paths at length {length + 1}, over its budget of {path_budget}"
-            )
     cycles = reduce(DataFrame.unionByName, found).dropDuplicates(["accounts"])
     return cycles.select(
         F.array_join("accounts", ">").alias("path"),

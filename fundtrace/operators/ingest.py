@@ -64,10 +64,11 @@ def clean(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 def clean_loaded(rows: DataFrame) -> DataFrame:
     """Apply the clean-table filters and timestamp rule to rows loaded without
-    record ids or versions (such as CSV files); one row per kept line."""
+    record ids or versions (such as CSV files); one row per kept line.  A
+    ``txn_id`` column is kept if there is one."""
     valid = rows.where(~is_bad_amount(F.col("amount_paid")) & F.col("is_laundering").isNotNull())
     typed = valid.withColumn("ts", parse_event_time(F.col("ts_text")))
-    return typed.select(*[c for c in CLEAN_COLUMNS if c != "txn_id"])
+    return typed.select(*[c for c in CLEAN_COLUMNS if c in typed.columns])
 
 
 def quarantine(feed: DataFrame) -> DataFrame:

@@ -65,16 +65,23 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpointed(models.hash_split(model_rows(spark, data_dir)))
 
 
+def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``txn_id, label`` of every model row, without its features: all that a split needs."""
+    rows = clean_rows(spark, data_dir, ["txn_id", "is_laundering"])
+    return rows.select("txn_id", F.col("is_laundering").cast("double").alias("label"))
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.hash_split(model_rows(spark, data_dir)).select("txn_id", "label", "split")
+    return models.hash_split(labelled_rows(spark, data_dir)).select("txn_id", "label", "split")
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.random_split(model_rows(spark, data_dir).select("txn_id", "label"))
+    return models.random_split(labelled_rows(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.stratified_split(model_rows(spark, data_dir).select("txn_id", "label")).select("txn_id", "label", "split")
+    rows = checkpointed(labelled_rows(spark, data_dir))
+    return models.stratified_split(rows).select("txn_id", "label", "split")
 
 
 def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,4 +64,4 @@ def bipartite_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-layer stacks: one bipartite group feeding exactly the senders of another."""
     rows = clean_rows(spark, data_dir, ["txn_id", "ts", "from_account", "to_account"])
-    return groups.stack_layers(checkpointed(groups.bipartite_groups(rows)))
+    return groups.stack_layers(checkpointed(groups.bipartite_groups(rows, every_time=True)))

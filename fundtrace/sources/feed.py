@@ -3,7 +3,7 @@ the listing of known laundering attempts.  Each reader declares its schema."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundtrace.operators.ingest import clean_loaded
@@ -13,6 +13,7 @@ from fundtrace.schemas import (
     FEED_SCHEMA,
     PATTERN_LINE_SCHEMA,
 )
+from fundtrace.session import checkpointed
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -62,6 +63,24 @@ def load_transfer_csv(spark: SparkSession, path: str, lenient: bool = False) ->
     return clean_loaded(read_transfer_csv(spark, path, lenient))
 
 
+def load_numbered_transfer_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load transfer CSV files as clean rows whose ``txn_id`` is the line's
+    number, counted through all files in path order.
+
+    Lines are numbered within the split that reads them and splits by what lies
+    before them, so the lines themselves are never sorted.  Only the table of
+    splits (one row for each, however many lines it has) is put in order.
+    """
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("offset")]
+    lines = read_transfer_csv(spark, path).select("*", *place, F.monotonically_increasing_id().alias("at"))
+    lines = checkpointed(lines)
+    splits = lines.groupBy("file", "offset").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("file", "offset")) - F.col("n")
+    splits = splits.select("file", "offset", (before - F.col("first")).alias("shift"))
+    numbered = lines.join(splits, ["file", "offset"]).withColumn("txn_id", F.col("at") + F.col("shift") + 1)
+    return clean_loaded(numbered)
+
+
 def data_table(data_dir: str, name: str) -> str:
     """Path of one named Parquet table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
