@@ -58,7 +58,7 @@ def random_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def bipartite_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of senders that all paid the same receivers within four days."""
     rows = clean_rows(spark, data_dir, ["txn_id", "ts", "from_account", "to_account"])
-    return groups.bipartite_groups(rows)
+    return groups.bipartite_groups(rows).drop("complete")
 
 
 def stack_layers(spark: SparkSession, data_dir: str) -> DataFrame:
