@@ -76,7 +76,7 @@ def _sized(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(nodes, pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())], names)
         if kind is not None:
             parts, none = counts.astype("<i4").reshape(COUNTER_PARTS, -1), pa.nulls(COUNTER_PARTS)
-            yield pa.RecordBatch.from_arrays([none.cast(kind), none.cast(pa.int64()), none.cast(pa.int64()), pa.array(range(COUNTER_PARTS), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(COUNTER_PARTS, kind), none.cast(pa.int64()), none.cast(pa.int64()), pa.array(range(COUNTER_PARTS), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names)
 
     path = fresh_path(docs.sparkSession, "shingle-counts")
     found = write_table(rows.mapInArrow(measure, f"doc_id {id_type}, n_shingles bigint, node bigint, part int, counts binary"), path)
@@ -166,7 +166,9 @@ def _sets_of(docs: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
                     values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets).view(np.int64)))
                     yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in sets], pa.int64()), values], ["node", "shingles"])
 
-    return write_table(texts.mapInArrow(build, "node bigint, shingles array<bigint>"), fresh_path(docs.sparkSession, "shingle-sets"))
+    sets = write_table(texts.mapInArrow(build, "node bigint, shingles array<bigint>"), fresh_path(docs.sparkSession, "shingle-sets"))
+    repeated = sets.groupBy("node").count().where("count > 1")  # rows that share their id
+    return sets.dropDuplicates(["node"]) if repeated.take(1) else sets
 
 
 def _left_over(lists: DataFrame, labels: DataFrame, led: DataFrame) -> DataFrame:
@@ -251,12 +253,20 @@ def _labels(links: DataFrame) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, without near copies: of each
-    component the document with the smallest id stays, once."""
-    found = checkpointed(jaccard_components(docs))
-    copies = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    rows = docs.join(copies, "doc_id", "left_anti")
-    repeated = found.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1")
-    return rows.dropDuplicates(["doc_id"]) if repeated.take(1) else rows
+    component the document with the smallest id stays, once.
+
+    Only texts link here: rows that share an id but not their text are separate
+    documents.  So are rows without an id, which come last in the order of ids.
+    Of rows without words, only those with the same id and text count as copies.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("tie"))
+    found = checkpointed(jaccard_components(docs.select(name.alias("doc_id"), "text")))
+    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("name")).distinct()
+    repeated = found.where("n_shingles > 0 or not doc_id.none").groupBy(F.col("doc_id").alias("name")).count().where("count > 1").select("name")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), name.alias("name")).join(copies, "name", "left_anti")
+    if repeated.take(1):
+        rows = rows.join(repeated, "name", "left_anti").unionByName(rows.join(repeated, "name", "left_semi").dropDuplicates(["name"]))
+    return rows.select("row.*")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

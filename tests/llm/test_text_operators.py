@@ -98,6 +98,15 @@ def test_one_document_of_each_group_stays(docs, rows):
     assert [r[0] for r in tuples(kept, "doc_id")] == sorted({i for i, _, c in link_components(rows) if i == c})
 
 
+def test_rows_without_an_id_or_with_a_shared_one_stay_if_their_texts_differ(spark):
+    text = [prose(i, 80) for i in range(8)]
+    rows = [(None, text[0]), (None, text[1]), (None, edited(text[1], 1, 1)), (None, None), (None, None), (None, edited(text[2], 2, 1))]
+    rows += [(1, text[2]), (1, text[2]), (1, text[3]), (2, text[4]), (3, text[3]), (4, text[5]), (4, edited(text[5], 3, 1))]
+    got = [(r["doc_id"], r["text"]) for r in jaccard.one_of_each_group(documents(spark, [(*r, "s") for r in rows])).collect()]
+    count = collections.Counter((i, next((k for k, t in enumerate(text) if w and t[:20] == w[:20]), None)) for i, w in got)
+    assert count == {(None, 0): 1, (None, 1): 1, (None, None): 2, (1, 2): 1, (1, 3): 1, (2, 4): 1, (4, 5): 1}
+
+
 def test_mix_reaches_the_targets(docs, none, rows):
     sized = lambda df: df.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     got = mixing.mix_sources(sized(docs), block_words=64).collect()
