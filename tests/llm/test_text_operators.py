@@ -182,6 +182,18 @@ def test_shared_passages(docs, none):
     assert passages.shared_passages(none).count() == 0
 
 
+def test_passages_with_an_inserted_or_missing_word_are_found(spark):
+    rows, pairs = [], set()
+    for k in range(60):
+        passage = prose(5000 + k, 52 + k % 12).split(" ")
+        at = 5 + 7 * k % (len(passage) - 10)
+        changed = passage[:at] + (["new", passage[at]] if k % 2 else []) + passage[at + 1 :]
+        for i, part in ((2 * k, passage), (2 * k + 1, changed)):
+            rows.append((i, f"{prose(6000 + i, 30)} {' '.join(part)} {prose(7000 + i, 30)}", "s"))
+        pairs.add((2 * k + 1, 2 * k))
+    assert {(r["doc_id"], r["other_id"]) for r in passages.shared_passages(documents(spark, rows)).collect()} == pairs
+
+
 def test_fingerprints(docs, none, rows):
     got = {r["doc_id"]: r for r in fingerprints.fingerprint_edits(docs).collect()}
     assert got[20]["fingerprint"] == got[21]["fingerprint"] != got[0]["fingerprint"]
