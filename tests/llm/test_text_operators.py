@@ -194,6 +194,16 @@ def test_passages_with_an_inserted_or_missing_word_are_found(spark):
     assert {(r["doc_id"], r["other_id"]) for r in passages.shared_passages(documents(spark, rows)).collect()} == pairs
 
 
+def test_copies_are_found_after_documents_with_parts_of_the_passage(spark):
+    rows, copies = [], set()
+    for k in range(40):
+        passage = prose(8000 + k, 50).split(" ")
+        parts = [passage[3 * i : 3 * i + 30] for i in range(6)] + [passage, passage]
+        rows += [(10 * k + i, f"{prose(9000 + 10 * k + i, 30)} {' '.join(p)} {prose(9500 + 10 * k + i, 30)}", "s") for i, p in enumerate(parts)]
+        copies.add((10 * k + 7, 10 * k + 6))
+    assert {(r["doc_id"], r["other_id"]) for r in passages.shared_passages(documents(spark, rows)).collect()} == copies
+
+
 def test_fingerprints(docs, none, rows):
     got = {r["doc_id"]: r for r in fingerprints.fingerprint_edits(docs).collect()}
     assert got[20]["fingerprint"] == got[21]["fingerprint"] != got[0]["fingerprint"]
