@@ -234,6 +234,20 @@ def test_personal_data(spark, none):
     assert personal_data.personal_data(none).count() == 0
 
 
+def test_other_forms_of_personal_data_are_found_in_a_small_table(spark):
+    # Addresses and numbers are made up for the test.
+    texts = {
+        1: ("Please call (555) 010-0199 today", "phone:12:26"),
+        2: ("write to jane.doe [at] example [dot] com for more", "email:9:40"),
+        3: ("the host, 2001:db8:85a3::7334, is down", "ip:10:29"),
+        4: ("It was 12:30:45 on 2019-10-11, look at page.html", ""),
+        5: ("card 4111.1111.1111.1111 was used", "card:5:24"),
+    }
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id int, text string")
+    got = dict(tuples(personal_data.personal_data(docs).select("doc_id", personal_data.listed(F.col("spans")))))
+    assert got == {i: spans for i, (_, spans) in texts.items()}
+
+
 def test_quality_on_held_out_documents(spark, none):
     good = [(i, prose(i, 60 + i % 90), 1) for i in range(300)]
     junk = [(1000 + i, " ".join(w + "$$$" for w in prose(i, 50).split()), 0) for i in range(150)] + [(2000 + i, (prose(i, 1) + " ") * 90, 0) for i in range(150)]
