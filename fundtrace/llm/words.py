@@ -57,10 +57,10 @@ def lowered(data: np.ndarray) -> np.ndarray:
     return data + upper.astype(np.uint8) * np.uint8(32)
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(hashes, first)``: the 64-bit hash of every lower-cased word in row
-    order, and for each row the index of its first word (one more at the end)."""
-    data = lowered(data)
+def word_hashes(data: np.ndarray, bounds: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """``(hashes, first)``: the 64-bit hash of every word in row order, lower-cased
+    unless ``lower`` is false, and for each row the index of its first word (one more at the end)."""
+    data = lowered(data) if lower else data
     gap = (data == 32) | ((data >= 9) & (data <= 13))
     inside = ~gap
     begins = inside.copy()
