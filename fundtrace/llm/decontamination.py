@@ -35,6 +35,12 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def loosely_lower(text: Column) -> Column:
+    """Lower case for finding candidates: faster than ``ascii_lower``, it folds more letters, but each
+    word by itself.  (Only a capital sigma is lowered by what follows it, hence the replacement.)"""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def words(lowered: Column) -> Column:
     """Runs of ASCII letters, digits and all characters beyond ASCII; an empty array for null."""
     return F.coalesce(F.array_remove(F.split(lowered, SEPARATORS), ""), F.array().cast("array<string>"))
@@ -94,9 +100,9 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         return let(F.transform(of, lambda w: F.xxhash64(w)), all_of)
 
-    # Candidates may match too much, never too little: lower() folds more letters than ASCII's.
-    sought = small(windows.select(F.explode(prints(F.split(F.lower("window"), " "))).alias("print"), F.lit(True).alias("met")).distinct())
-    rows = docs.select("doc_id", key, let(words(F.lower("text")), lambda w: F.struct(F.size(w).cast("long").alias("n"), prints(w).alias("prints"))).alias("found"))
+    # Candidates may match too much, never too little.
+    sought = small(windows.select(F.explode(prints(F.split(loosely_lower(F.col("window")), " "))).alias("print"), F.lit(True).alias("met")).distinct())
+    rows = docs.select("doc_id", key, let(words(loosely_lower(F.col("text"))), lambda w: F.struct(F.size(w).cast("long").alias("n"), prints(w).alias("prints"))).alias("found"))
     rows = rows.select("doc_id", "key", F.col("found.n").alias("n_words"), F.explode_outer("found.prints").alias("print"))
     rows = checkpointed(rows.join(sought, "print", "left").groupBy("doc_id", "key", "n_words").agg(F.max("met").alias("met")))
 
