@@ -22,6 +22,7 @@ from fundtrace.llm.tables import text_table
 BINS = 128
 SHINGLE = 5
 BUCKET_ROWS = 2_000
+MOST_BUCKETS = 4_096
 
 #: Shifts a hash to its bin, from -BINS / 2 to BINS / 2 - 1 in the order of the hashes.
 _BIN_SHIFT = 64 - (BINS - 1).bit_length()
@@ -60,6 +61,26 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).when((F.size(a) == 0) | (F.size(b) == 0), 0.0).otherwise(estimate)
 
 
+def neighbour_buckets(docs: DataFrame) -> Column:
+    """A bucket number for ``doc_id``: ranges of ids that hold about ``BUCKET_ROWS`` rows each, or more if
+    that takes over ``MOST_BUCKETS`` buckets.  Null ids have a bucket of their own before all others.
+
+    The bounds are approximate quantiles, so the rows spread evenly however the
+    ids are spaced.  A bucket is looked up by the block of bounds it lies in.
+    """
+    count = min(MOST_BUCKETS, docs.count() // BUCKET_ROWS)
+    shares = [i / (count + 1) for i in range(1, count + 1)]
+    found = docs.agg(F.percentile_approx("doc_id", shares, 10 * MOST_BUCKETS)).first()[0] if shares else None
+    bounds, block = sorted(set(found or [])), 64
+    among = lambda values: F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+    passed = lambda array: F.size(F.filter(array, lambda b: b <= F.col("doc_id")))
+    if not bounds:
+        return F.when(F.col("doc_id").isNull(), -1).otherwise(0)
+    blocks = passed(among(bounds[::block]))
+    inside = passed(F.slice(among(bounds), F.greatest(blocks - 1, F.lit(0)) * block + 1, F.lit(block)))
+    return F.when(F.col("doc_id").isNull(), -1).otherwise(F.greatest(blocks - 1, F.lit(0)) * block + inside)
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``bucket`` of every row with ``next_text``, that of the
     next row by ``doc_id`` (after the last: the first), and ``follower``, the bins of
@@ -69,9 +90,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     Null texts count as empty; equal ids are ordered by their texts' hashes.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    span = docs.agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
-    width = max(1, (span["high"] - span["low"] + 1) * BUCKET_ROWS // span["n"]) if span["low"] is not None else 1
-    bucket = F.coalesce(F.floor(F.col("doc_id") / width), F.lit(-(1 << 62)))
+    bucket = neighbour_buckets(docs.select("doc_id"))
     firsts = docs.select("doc_id", bucket.alias("bucket")).groupBy("bucket").agg(F.min("doc_id").alias("first"))
     order = Window.orderBy("bucket")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -89,7 +108,9 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Fingerprints of every text and of its edited text, whose second half is replaced by the start of the next document.
 
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint``, ``near_edited`` and ``near_next``.
+    ``edited_fingerprint``, ``near_edited`` and ``near_next``.  Null texts count as
+    empty.  Repeated rows each get a row, and rows without an id come first.  Other
+    columns are not read, and an empty table gives no rows.
     """
     half = F.floor(F.col("n_chars") / 2).cast("int")
     cut = lambda text, n: F.when(n > 0, F.substring(text, F.lit(1), n)).otherwise("")

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -136,7 +137,9 @@ def test_mix_reaches_the_targets(docs, none, rows):
 
 @pytest.mark.parametrize("short", [[], ["One", "is three short ha"]])
 def test_contamination(spark, docs, none, rows, short):
-    items = [("b", rows[5][1][:300]), ("a", prose(2, 60).upper()), ("c", None), ("d", "..."), ("e", prose(77, 30)), *((f"s{k}", t) for k, t in enumerate(short))]
+    greek = " ".join(f"ΛΈΞΗ{k}" for k in range(7)) + " ΟΔΟΣ.Α ΣΑΣ'Σ ΣΟΦΟΣ-ς"
+    docs, rows = documents(spark, greek_rows := [*rows, (80, greek, "s0"), (81, f"x {greek.swapcase()}", "s0")]), greek_rows
+    items = [("g", greek), ("b", rows[5][1][:300]), ("a", prose(2, 60).upper()), ("c", None), ("d", "..."), ("e", prose(77, 30)), *((f"s{k}", t) for k, t in enumerate(short))]
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
     windows = collections.defaultdict(set)
     for item, text in items:
@@ -219,6 +222,45 @@ def test_fingerprints(docs, none, rows):
     assert fingerprints.fingerprint_edits(none).count() == 0
 
 
+def hash64(values, seed=42):
+    """Spark's xxhash64 of several values: each one's hash is the seed of the next."""
+    for v in values:
+        seed = xxhash.xxh64_intdigest(v.encode() if isinstance(v, str) else (v % 2**64).to_bytes(8, "little"), seed)
+    return seed - 2**64 if seed >= 2**63 else seed
+
+
+def plain_bins(text):
+    hashes = [hash64([w]) for w in re.findall(r"[^\x20\x09-\x0D]+", text.lower())]
+    least = {}
+    for h in {hash64(hashes[k : k + 5]) for k in range(max(1, len(hashes) - 4))} if hashes else ():
+        least[h >> 57] = min(h, least.get(h >> 57, h))
+    return [least.get(b, least[min(least, key=lambda m: (hash64([b, m]), least[m]))]) & 255 for b in range(-64, 64)] if least else []
+
+
+def test_fingerprints_of_widely_spread_ids(spark):
+    ids = [-(2**63), -5, *range(40), *range(2**40, 2**40 + 40), 2**62, 2**63 - 1]
+    rows = [(i, prose(k, 3 * k % 50) if k % 9 else None, "s0") for k, i in enumerate(ids)]
+    plain = fingerprints.fingerprint_edits(documents(spark, rows))
+    few, fingerprints.BUCKET_ROWS = fingerprints.BUCKET_ROWS, 1
+    try:
+        dealt = fingerprints.fingerprint_edits(documents(spark, rows)).collect()
+    finally:
+        fingerprints.BUCKET_ROWS = few
+    assert sorted(dealt) == sorted(plain.collect())
+
+    def alike(a, b):
+        same = sum(x == y for x, y in zip(a, b)) / 128
+        return max(0.0, (same - 1 / 256) / (1 - 1 / 256)) if a and b else float(a == b)
+
+    for got, (k, (i, text, _)) in zip(sorted(dealt), enumerate(rows), strict=True):
+        text, following = text or "", rows[(k + 1) % len(rows)][1] or ""
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        bins, edited_bins, next_bins = (plain_bins(t) for t in (text, edited, following))
+        assert tuple(got)[:5] == (i, len(text), hashlib.sha256(edited.encode()).hexdigest(), bytes(bins).hex(), bytes(edited_bins).hex())
+        assert tuple(got)[5:] == pytest.approx((alike(bins, edited_bins), alike(bins, next_bins)))
+
+
 def test_personal_data(spark, none):
     # Addresses and numbers are made up for the test.
     texts = {
