@@ -80,14 +80,22 @@ def with_dictionary(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     return joined.drop("_fmt")
 
 
-def feature_table(clean_rows: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
+def feature_table(
+    clean_rows: DataFrame,
+    dictionary: DataFrame | None = None,
+    senders: DataFrame | None = None,
+    receivers: DataFrame | None = None,
+) -> DataFrame:
     """The 14 model features of every clean transfer, with its label.
 
-    ``dictionary`` lets scoring reuse the format codes learned at training.
+    ``dictionary``, ``senders`` and ``receivers`` let scoring reuse the format
+    codes and profiles learned at training.
     """
     dictionary = format_dictionary(clean_rows) if dictionary is None else dictionary
-    senders = sender_profile(clean_rows).withColumnRenamed("from_account", "_from")
-    receivers = receiver_profile(clean_rows).withColumnRenamed("to_account", "_to")
+    senders = sender_profile(clean_rows) if senders is None else senders
+    receivers = receiver_profile(clean_rows) if receivers is None else receivers
+    senders = senders.withColumnRenamed("from_account", "_from")
+    receivers = receivers.withColumnRenamed("to_account", "_to")
     hour = F.hour("ts")
     base = clean_rows.select(
         "txn_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtrace.operators import features
+from fundtrace.operators import features, history
 from fundtrace.plans.common import CLEAN_SQL, clean_rows
 from fundtrace.session import checkpointed, fresh_path, write_table
 
@@ -58,6 +58,12 @@ def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.model_input(table)
 
 
+def point_in_time_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account profiles as they stood just before each transfer, so that models train without knowing the future."""
+    columns = ["txn_id", "ts", "from_account", "to_account", "amount_paid", "amount_received", "payment_currency"]
+    return history.profiles_before(clean_rows(spark, data_dir, columns))
+
+
 # ---------------------------------------------------------------- DuckDB SQL stating each result
 
 FEATURES_CTE = CLEAN_SQL + """
@@ -122,3 +128,15 @@ SELECT txn_id, amount_paid::DOUBLE AS amount_paid, amount_received::DOUBLE AS am
        is_laundering::DOUBLE AS label
 FROM feat WHERE is_laundering IS NOT NULL
 """
+
+POINT_IN_TIME_PROFILES_SQL = CLEAN_SQL + """
+SELECT txn_id,
+       count(*) OVER s AS from_tx_count, avg(amount_paid) OVER s AS from_tx_avg_amt, max(amount_paid) OVER s AS from_tx_max_amt,
+       count(DISTINCT to_account) OVER s AS from_unique_destinations,
+       count(DISTINCT payment_currency) OVER s AS from_currency_diversity,
+       count(*) OVER r AS to_tx_count, avg(amount_received) OVER r AS to_tx_avg_amt,
+       count(DISTINCT from_account) OVER r AS to_unique_sources
+FROM clean WHERE ts IS NOT NULL
+WINDOW s AS (PARTITION BY from_account ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MINUTE PRECEDING),
+       r AS (PARTITION BY to_account ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MINUTE PRECEDING)
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundtrace.functions.columns import is_cross_currency, is_night
 from fundtrace.operators import features as feature_ops
-from fundtrace.operators import metrics, models, patterns
+from fundtrace.operators import metrics, models, patterns, scoring
 from fundtrace.operators import graph as graph_ops
 from fundtrace.plans.common import CLEAN_SQL, clean_rows
 from fundtrace.plans.features import FEATURES_CTE, build_features
@@ -164,6 +164,14 @@ def score_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scored, fresh_path(spark, "scored_transfers"))
 
 
+def score_new_transfers(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-22 00:00:00") -> DataFrame:
+    """Save a model of the transfers before ``cutoff``, and score those since then with the saved copy."""
+    rows = checkpointed(clean_rows(spark, data_dir))
+    since = F.col("ts") >= F.lit(cutoff).cast("timestamp_ntz")
+    saved = scoring.save_model(rows.where(~since), fresh_path(spark, "transfer_model"))
+    return scoring.score_new(spark, saved, rows.where(since))
+
+
 def model_with_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees with and without the graph features, on the same split."""
     rows = split_rows(spark, data_dir)

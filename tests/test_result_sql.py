@@ -20,6 +20,7 @@ CASES = {
     "sender_profile": (features.sender_profile, features.SENDER_PROFILE_SQL),
     "receiver_profile": (features.receiver_profile, features.RECEIVER_PROFILE_SQL),
     "transfer_features": (features.transfer_features, features.TRANSFER_FEATURES_SQL),
+    "point_in_time_profiles": (features.point_in_time_profiles, features.POINT_IN_TIME_PROFILES_SQL),
     "model_input": (features.model_input, features.MODEL_INPUT_SQL),
     "graph_edges": (graph.graph_edges, graph.GRAPH_EDGES_SQL),
     "edges_any_laundering": (graph.edges_any_laundering, graph.EDGES_ANY_LAUNDERING_SQL),
