@@ -5,8 +5,8 @@ neighbours.  Each round an account takes the smallest label of its
 neighbours, then jumps to the label of its label.  Labels only decrease and
 are always accounts of the same component, so at the fixpoint every account
 holds its component's smallest account.  Pointer jumping keeps the number of
-rounds near the logarithm of the component diameter.  A hub joining most
-accounts is a skewed join key; adaptive execution splits that partition.
+rounds near the logarithm of the component diameter.  A hub, or the label of a
+component that holds most accounts, is a heavy join key and split over tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundtrace.operators.heavy import heavy_keys, parts_of, spread_join, top_keys
 from fundtrace.session import checkpointed
 
 
@@ -26,20 +27,22 @@ def weak_components(edge_table: DataFrame, max_rounds: int = 200) -> DataFrame:
     labels = checkpointed(
         nodes.join(first, "node", "left").select("node", F.least("node", F.coalesce("nb", "node")).alias("label"))
     )
+    hubs, large = heavy_keys(both, "b"), heavy_keys(labels, "label")
     for _ in range(max_rounds):
-        heard = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b").groupBy(
+        heard = spread_join(both, labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b", hubs).groupBy(
             F.col("a").alias("node")
         ).agg(F.min("lb").alias("heard"))
         spread = labels.join(heard, "node", "left").select(
             "node", F.col("label").alias("prev"), F.least("label", F.coalesce("heard", "label")).alias("label")
         )
-        jumped = spread.join(
-            labels.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")), "label", "left"
-        ).select("node", "prev", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
+        pointed = labels.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
+        jumped = spread_join(spread, pointed, "label", large, "left").select(
+            "node", "prev", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
+        )
         jumped = checkpointed(jumped)
-        changed = jumped.where(F.col("label") != F.col("prev")).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
+        seen = jumped.agg(F.count_if(F.col("label") != F.col("prev")).alias("changed"), top_keys("label").alias("top")).first()
+        labels, large = jumped.select("node", "label"), parts_of(seen["top"])
+        if seen["changed"] == 0:
             return labels.select(F.col("node").alias("account"), F.col("label").alias("component"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
@@ -47,16 +50,13 @@ def weak_components(edge_table: DataFrame, max_rounds: int = 200) -> DataFrame:
 def component_report(edge_table: DataFrame) -> DataFrame:
     """Each account with its component, the component's size and edge count."""
     members = checkpointed(weak_components(edge_table))
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    edge_counts = (
-        edge_table.select(F.col("src").alias("account"))
-        .join(members, "account")
-        .groupBy("component")
-        .agg(F.count(F.lit(1)).alias("component_edges"))
+    sources = edge_table.select(F.col("src").alias("account"))
+    homes = spread_join(sources, members, "account", heavy_keys(sources, "account"))
+    counted = members.select("component", F.lit(1).alias("accounts"), F.lit(0).alias("edges")).unionByName(
+        homes.select("component", F.lit(0).alias("accounts"), F.lit(1).alias("edges"))
     )
-    return members.join(sizes, "component").join(edge_counts, "component", "left").select(
-        "account",
-        "component",
-        F.col("component_size").cast("long").alias("component_size"),
-        F.coalesce("component_edges", F.lit(0)).cast("long").alias("component_edges"),
+    totals = counted.groupBy("component").agg(
+        F.sum("accounts").alias("component_size"), F.sum("edges").alias("component_edges")
     )
+    report = spread_join(members, totals, "component", heavy_keys(members, "component"))
+    return report.select("account", "component", "component_size", "component_edges")
