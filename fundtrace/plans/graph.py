@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtrace.operators import components, cycles, graph, patterns
+from fundtrace.operators import components, cycles, graph, patterns, proximity, round_trips
 from fundtrace.operators.frames import one_row, row_count
 from fundtrace.plans.common import CLEAN_SQL, clean_rows
 from fundtrace.session import checkpointed, fresh_path, write_table
@@ -157,6 +157,18 @@ def account_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.component_report(edge_table(spark, data_dir))
 
 
+def laundering_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely payments link each account to known laundering."""
+    return proximity.proximity(edges_any_laundering(spark, data_dir))
+
+
+def timed_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cycles that money can have travelled, with the fastest round of each."""
+    rows = checkpointed(clean_rows(spark, data_dir, ["ts", *graph.EDGE_INPUT_COLUMNS]))
+    found = cycles.simple_cycles(checkpointed(graph.edges(rows)), MAX_CYCLE_LENGTH)
+    return round_trips.round_trips(checkpointed(found), rows)
+
+
 # ---------------------------------------------------------------- DuckDB SQL stating each result
 
 EDGES_CTE = CLEAN_SQL + """

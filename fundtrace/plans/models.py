@@ -9,9 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundtrace.functions.columns import is_cross_currency, is_night
+from fundtrace.functions.columns import is_cross_currency, is_night, split_hash
 from fundtrace.operators import features as feature_ops
-from fundtrace.operators import metrics, models, patterns, scoring
+from fundtrace.operators import calibration, metrics, models, patterns, scoring
 from fundtrace.operators import graph as graph_ops
 from fundtrace.plans.common import CLEAN_SQL, clean_rows
 from fundtrace.plans.features import FEATURES_CTE, build_features
@@ -164,6 +164,13 @@ def score_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scored, fresh_path(spark, "scored_transfers"))
 
 
+def calibrated_alerts(spark: SparkSession, data_dir: str, review_share: float = 0.01) -> DataFrame:
+    """Laundering probabilities and alerts for the test rows' boosted-tree scores, half of which calibrate them."""
+    scored = boosted_tree_scores(spark, data_dir).withColumn("calibrates", split_hash(F.col("txn_id")) % 100 < 90)
+    part = F.when(F.col("calibrates"), "calibration").otherwise("check")
+    return calibration.calibrated(scored, "calibrates", review_share).select("txn_id", part.alias("part"), "label", "score", "probability", "alert")
+
+
 def score_new_transfers(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-22 00:00:00") -> DataFrame:
     """Save a model of the transfers before ``cutoff``, and score those since then with the saved copy."""
     rows = checkpointed(clean_rows(spark, data_dir))
