@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtrace.operators import components, cycles, graph, patterns, proximity, round_trips
+from fundtrace.operators import components, cycles, dense_groups, graph, patterns, proximity, round_trips
 from fundtrace.operators.frames import one_row, row_count
 from fundtrace.plans.common import CLEAN_SQL, clean_rows
 from fundtrace.session import checkpointed, fresh_path, write_table
@@ -157,6 +157,11 @@ def account_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.component_report(edge_table(spark, data_dir))
 
 
+def dense_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of accounts that nearly all pay one another."""
+    return dense_groups.dense_groups(edge_table(spark, data_dir))
+
+
 def laundering_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely payments link each account to known laundering."""
     return proximity.proximity(edges_any_laundering(spark, data_dir))
