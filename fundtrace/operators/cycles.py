@@ -175,13 +175,18 @@ def cycles_through(
     """Every simple cycle of 2 to ``max_length`` accounts that uses at least
     one of the ``seeds`` edges (``src, dst``), rotated to its smallest account.
 
-    Paths start with a seed edge and may visit any account not yet on them;
-    a cycle with several seed edges is found several times and kept once.
+    Paths start with a seed edge and go on over edges that are no seeds, or
+    seeds that come later in order.  So each cycle is found once, from its first
+    seed, whether few edges are seeds or all.
     """
     core = peel_to_core(link_edges(edge_table))
-    steps = core.select(F.col("src").alias("tip"), F.col("dst").alias("nxt"), F.col("lab").alias("step_lab"))
+    marked = seeds.select("src", "dst", F.lit(True).alias("seed")).distinct()
+    core = checkpointed(core.join(marked, ["src", "dst"], "left").withColumn("seed", F.coalesce("seed", F.lit(False))))
+    steps = core.select(F.col("src").alias("tip"), F.col("dst").alias("nxt"), F.col("lab").alias("step_lab"), "seed")
+    first = F.struct(F.col("accounts")[0], F.col("accounts")[1])
+    allowed = ~F.col("seed") | (F.struct("tip", "nxt") > first)
     paths = checkpointed(
-        core.join(seeds.select("src", "dst").distinct(), ["src", "dst"], "left_semi").select(
+        core.where("seed").select(
             F.col("src").alias("root"),
             F.col("dst").alias("tip"),
             F.array("src", "dst").alias("accounts"),
@@ -198,6 +203,7 @@ def cycles_through(
             )
         else:
             grown = paths.join(steps.withColumnRenamed("nxt", "root"), ["tip", "root"]).withColumn("nxt", F.col("root"))
+        grown = grown.where(allowed)
         if length < max_length and open_total + open_now * widest > path_budget:
             _check_budget(open_total + grown.where(F.col("nxt") != F.col("root")).count(), length, path_budget)
         grown = checkpointed(grown.withColumn("lab", F.col("lab") + F.col("step_lab")))
@@ -217,7 +223,7 @@ def cycles_through(
         if open_now == 0:
             break
         open_total += open_now
-    cycles = reduce(DataFrame.unionByName, found).dropDuplicates(["accounts"])
+    cycles = reduce(DataFrame.unionByName, found)
     return cycles.select(
         F.array_join("accounts", ">").alias("path"),
         "accounts",

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrace.functions.columns import wall_hour
-from fundtrace.streaming.versions import VersionTable, clean_table, merge_batch, progress
+from fundtrace.streaming.versions import VersionTable, clean_table, merge_batch, progress, snapshot_table
 
 
 def _time(value: datetime) -> Column:
@@ -40,6 +40,7 @@ def merge_in_batches(feed: DataFrame, table: VersionTable, window: str = "day",
     first = 0 if done["batch"] is None else done["batch"] + 1
     for offset, start in enumerate(starts):
         merge_batch(pending.where((F.col("ingested_at") >= _time(start)) & (F.col("ingested_at") < _time(start + length))), table, first + offset)
+        snapshot_table(spark, table, first + offset)
     return len(starts)
 
 

@@ -141,6 +141,15 @@ def test_cycles_through_changed_edges(spark):
     assert through == expected
 
 
+def test_cycles_through_many_changed_edges_are_found_once(spark):
+    edges = edges_of(spark, complete(5) + ring(7))
+    every = sorted(r["path"] for r in cycles.simple_cycles(edges).collect())
+    assert sorted(r["path"] for r in cycles.cycles_through(edges, edges).collect()) == every
+    some = edges.where("src < dst")
+    through = sorted(r["path"] for r in cycles.cycles_through(edges, some).collect())
+    assert through == every  # every cycle goes up somewhere
+
+
 def test_cycle_edges_close_the_walk(spark):
     edges = edges_of(spark, [("a", "b", 0), ("b", "c", 0), ("c", "a", 0)])
     found = cycles.simple_cycles(edges)
