@@ -207,6 +207,24 @@ def test_copies_are_found_after_documents_with_parts_of_the_passage(spark):
     assert {(r["doc_id"], r["other_id"]) for r in passages.shared_passages(documents(spark, rows)).collect()} == copies
 
 
+@pytest.mark.parametrize("added", [12, 14, 15])
+def test_passages_with_many_inserted_words_are_found(spark, added):
+    rows = []
+    for k in range(40):
+        passage = prose(20_000 + k, 80).split(" ")
+        changed = passage[:40] + prose(21_000 + k, added).split(" ") + passage[40:]
+        rows += [(2 * k + i, f"{prose(22_000 + 2 * k + i, 30)} {' '.join(p)} {prose(23_000 + 2 * k + i, 30)}", "s") for i, p in enumerate((passage, changed))]
+    found = {(r["doc_id"], r["other_id"]) for r in passages.shared_passages(documents(spark, rows)).collect()}
+    assert found == {(2 * k + 1, 2 * k) for k in range(40)}
+
+
+def test_separate_passages_have_a_row_each(spark):
+    first, second = prose(31, 60), prose(32, 70)
+    rows = [(1, f"{first} {prose(33, 100)} {second}", "s"), (2, f"{prose(34, 5)} {first} {prose(35, 110)} {second} {prose(36, 9)}", "s")]
+    got = sorted(tuple(r)[:4] for r in passages.shared_passages(documents(spark, rows)).collect())
+    assert got == [(2, 1, 5, 64), (2, 1, 175, 244)]
+
+
 def test_fingerprints(docs, none, rows):
     got = {r["doc_id"]: r for r in fingerprints.fingerprint_edits(docs).collect()}
     assert got[20]["fingerprint"] == got[21]["fingerprint"] != got[0]["fingerprint"]
