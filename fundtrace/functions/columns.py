@@ -42,6 +42,12 @@ def wall_minutes(ts: Column) -> Column:
     return F.unix_date(F.to_date(ts)).cast("long") * 1440 + F.hour(ts) * 60 + F.minute(ts)
 
 
+def wall_time(minutes: Column) -> Column:
+    """The zone-less time of ``wall_minutes``."""
+    days, rest = F.floor(minutes / 1440).cast("int"), (minutes % 1440).cast("int")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(days=days, mins=rest)
+
+
 def wall_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 on the wall clock, with no zone shift."""
     return wall_minutes(ts) * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")

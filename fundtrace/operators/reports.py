@@ -13,11 +13,8 @@ from fundtrace.operators.order_stats import exact_quantile
 HISTOGRAM_BINS = 50
 
 
-def label_summary(clean_rows: DataFrame) -> DataFrame:
-    """Total and laundering counts, and the laundering percentage to 2 places."""
-    counts = clean_rows.agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(F.col("is_laundering") == 1).alias("laundering")
-    )
+def with_percentage(counts: DataFrame) -> DataFrame:
+    """``total`` and ``laundering`` counts with the laundering percentage to 2 places."""
     pct = F.round(F.try_divide(F.col("laundering") * F.lit(100.0), F.col("total").cast("double")), 2)
     return counts.select(
         F.col("total").cast("long").alias("total"),
@@ -26,6 +23,13 @@ def label_summary(clean_rows: DataFrame) -> DataFrame:
     )
 
 
+def label_summary(clean_rows: DataFrame) -> DataFrame:
+    """Total and laundering counts, and the laundering percentage."""
+    return with_percentage(
+        clean_rows.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("is_laundering") == 1).alias("laundering"))
+    )
+
+
 def class_distribution(summary: DataFrame) -> DataFrame:
     """Two rows, always: laundering count and legitimate count (total minus laundering)."""
     return summary.select(

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtrace.functions.columns import wall_minutes
+from fundtrace.functions.columns import wall_minutes, wall_time
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -67,5 +67,4 @@ def round_trips(cycles: DataFrame, clean_rows: DataFrame) -> DataFrame:
             yield batch.assign(**{c: [f[k] for f in found if f] for k, c in enumerate(("fastest_minutes", "start", "origin"))})
 
     found = rounds.mapInPandas(search, "path string, length int, laundering_edges long, fastest_minutes long, start long, origin string")
-    started = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(days=(F.col("start") / 1440).cast("int")) + F.make_dt_interval(mins=(F.col("start") % 1440).cast("int"))
-    return found.select("path", "length", "laundering_edges", "fastest_minutes", started.alias("started_at"), "origin")
+    return found.select("path", "length", "laundering_edges", "fastest_minutes", wall_time(F.col("start")).alias("started_at"), "origin")
