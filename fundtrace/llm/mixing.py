@@ -136,7 +136,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document go into a mix of 1.5 times the corpus, its sources weighing 5, 2 and 1 in turn."""
+    """How many words of every document go into a mix of 1.5 times the corpus, its sources weighing 5, 2 and 1 in turn, and at which turns."""
     docs = text_table(spark, data_dir, "documents", ["doc_id", "source", "text"])
     mixed = mix_sources(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "slots")

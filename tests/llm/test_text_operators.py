@@ -135,6 +135,19 @@ def test_mix_reaches_the_targets(docs, none, rows):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_sources_keep_their_shares_along_the_mix(spark):
+    rows = [(i, prose(i, 40 + i % 50), "abc"[i % 3]) for i in range(600)]
+    docs = documents(spark, rows)
+    got = mixing.mix_sources(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), block_words=64).collect()
+    turns = {slot: r["source"] for r in got for slot in r["slots"]}
+    order, total = [turns[slot] for slot in sorted(turns)], collections.Counter(turns.values())
+    seen = collections.Counter()
+    for k, source in enumerate(order, 1):
+        seen[source] += 1
+        assert all(abs(seen[s] - k * total[s] / len(order)) <= 6 for s in total)
+    assert len(order) > 500
+
+
 @pytest.mark.parametrize("short", [[], ["One", "is three short ha"]])
 def test_contamination(spark, docs, none, rows, short):
     greek = " ".join(f"ΛΈΞΗ{k}" for k in range(7)) + " ΟΔΟΣ.Α ΣΑΣ'Σ ΣΟΦΟΣ-ς"
