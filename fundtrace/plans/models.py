@@ -3,6 +3,7 @@ ensembles, the model stage and transfer scoring."""
 
 from __future__ import annotations
 
+import datetime
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fundtrace.functions.columns import is_cross_currency, is_night, split_hash
 from fundtrace.operators import features as feature_ops
-from fundtrace.operators import calibration, metrics, models, patterns, scoring
+from fundtrace.operators import backtest, calibration, metrics, models, patterns, scoring
 from fundtrace.operators import graph as graph_ops
 from fundtrace.plans.common import CLEAN_SQL, clean_rows
 from fundtrace.plans.features import FEATURES_CTE, build_features
@@ -179,6 +180,12 @@ def score_new_transfers(spark: SparkSession, data_dir: str, cutoff: str = "2024-
     return scoring.score_new(spark, saved, rows.where(since))
 
 
+def model_backtest(spark: SparkSession, data_dir: str, first: datetime.date = datetime.date(2024, 3, 8), weeks: int = 3) -> DataFrame:
+    """Boosted trees fitted before each week and tried on it, for ``weeks`` weeks from ``first``."""
+    starts = [first + datetime.timedelta(weeks=k) for k in range(weeks)]
+    return backtest.backtest(clean_rows(spark, data_dir), starts)
+
+
 def model_with_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees with and without the graph features, on the same split."""
     rows = split_rows(spark, data_dir)
