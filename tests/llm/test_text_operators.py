@@ -231,6 +231,14 @@ def test_passages_with_many_inserted_words_are_found(spark, added):
     assert found == {(2 * k + 1, 2 * k) for k in range(40)}
 
 
+def test_copies_are_found_among_many_places_of_a_common_phrase(spark):
+    phrase, around = prose(50_000, 24), [prose(50_001 + k, 20) for k in range(6)]
+    rows = [(i, f"{prose(51_000 + i, 70)} {phrase} {prose(52_000 + i, 70)}", "s") for i in range(300)]
+    rows += [(1000 + i, f"{prose(53_000 + i, 30)} {around[i % 3]} {phrase} {around[3 + i % 3]} {prose(54_000 + i, 30)}", "s") for i in range(9)]
+    found = {(r["doc_id"], r["other_id"]) for r in passages.shared_passages(documents(spark, rows)).collect()}
+    assert found == {(1000 + i, 1000 + i % 3) for i in range(3, 9)}
+
+
 def test_separate_passages_have_a_row_each(spark):
     first, second = prose(31, 60), prose(32, 70)
     rows = [(1, f"{first} {prose(33, 100)} {second}", "s"), (2, f"{prose(34, 5)} {first} {prose(35, 110)} {second} {prose(36, 9)}", "s")]
