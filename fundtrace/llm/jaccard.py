@@ -10,12 +10,16 @@ similarity of at least 0.75.  Texts with equal sets are one *set* throughout.
 3. In each list the set with the earliest relative position, which has the
    fewest rare shingles of its own, leads.  Members are compared with the leader
    only, so a list costs its length and not its square.
-4. Members that link to their leader are near copies of it and take over its
-   links.  Only sets that are still in different components are compared pair by
-   pair, skipping by size and by position those that cannot reach the threshold.
-
-Every comparison is made on the full sets, so all links that decide a component
-are exact.
+4. Only sets that are still in different components meet again.  A list is
+   ordered in blocks of equal size and, within a block, by position.  So sizes and
+   positions that cannot reach the threshold skip a whole block or the rest of it.
+   Long lists are divided into parts, which meet in separate tasks.
+5. Members that link to their leader are near copies of it.  What they have in
+   common with other sets differs from their leader's answer by no more than the
+   shingles in which they differ from the leader.  So leaders are compared first,
+   and most of their members' answers follow without reading the members' sets.
+
+Every link rests on the full sets, so all links that decide a component are exact.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrace.llm.tables import text_table
@@ -44,6 +48,11 @@ COUNTER_PARTS = 64
 #: Id tables up to this many rows (some tens of MB) go to every executor; larger ones are joined by shuffling.
 BROADCAST_ROWS = 1_000_000
 
+#: An index list of more rows than this is divided into parts of about this many.
+LIST_ROWS = 1 << 17
+#: About so many pairs of rows are held in memory at once.
+PAIRS_AT_ONCE = 1 << 21
+
 
 def text_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """``(row, sorted distinct shingles)`` of every text that has words."""
@@ -141,14 +150,18 @@ def _index_lists(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return write_table(sorted_rows.mapInArrow(shared, "shingle bigint, node bigint, size int, place int"), fresh_path(spark, "index-lists"))
 
 
-def _linked(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` whose full sets reach the threshold."""
+def _overlaps(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with ``size_a``, ``size_b`` and the number of shingles in ``common``, from their full sets."""
     sets = _sets_of(docs, rows, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", (F.size("of_a") + F.size("of_b")).alias("sizes"), common.alias("common"))
-    return both.where(100 * F.col("common") >= PERCENT * (F.col("sizes") - F.col("common"))).select("a", "b")
+    sizes = F.size("of_a").alias("size_a"), F.size("of_b").alias("size_b")
+    return pairs.join(left, "a").join(right, "b").select(*pairs.columns, *sizes, F.size(F.array_intersect("of_a", "of_b")).alias("common"))
+
+
+def _similar(common: Column) -> Column:
+    """Whether sets of ``size_a`` and ``size_b`` with so many ``common`` shingles reach the threshold."""
+    return (100 + PERCENT) * common >= PERCENT * (F.col("size_a") + F.col("size_b"))
 
 
 def _sets_of(docs: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -172,36 +185,108 @@ def _sets_of(docs: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _left_over(lists: DataFrame, labels: DataFrame, led: DataFrame) -> DataFrame:
-    """Pairs of sets in one list but different components that sizes and positions don't rule out."""
+    """``a, b, size_a, size_b``: sets in one list but different components that sizes and positions don't rule out."""
     named = lists.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = named.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("shingle")
-    rows = named.join(mixed, "shingle").select("shingle", "node", "size", "place", "component")
+    mixed = named.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.ceil(F.count("node") / LIST_ROWS).alias("parts"))
+    rows = named.join(mixed.where("least < most").select("shingle", "parts"), "shingle")
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    # Lists whose names collide only meet for nothing, as all pairs are verified.
+    name = F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other")).alias("list")
+    side = F.signum(F.col("part") - F.col("other")).cast("int").alias("side")
+    rows = rows.select(name, "node", "size", "place", "component", side)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_lists(batches):
-            shingle, node, size, place, component = (c.to_numpy() for c in batch.columns)
-            end = np.searchsorted(shingle, shingle, side="right")
-            step, a, b = 1, [], []
-            first = np.arange(len(node))
-            while len(first := first[first + step < end[first]]):
-                second = first + step  # rows are ordered by size within a list, so sizes only move apart
-                near = PERCENT * size[second].astype(np.int64) <= 100 * size[first].astype(np.int64)
-                first, second = first[near], second[near]
-                sizes = size[first].astype(np.int64) + size[second]
-                most = np.minimum(size[first] - place[first], size[second] - place[second])
-                use = (component[first] != component[second]) & ((100 + PERCENT) * most >= PERCENT * sizes)
-                a.append(node[first[use]])
-                b.append(node[second[use]])
-                step += 1
-            if a:
-                a, b = np.concatenate(a), np.concatenate(b)
-                found = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
-
-    found = rows.repartition("shingle").sortWithinPartitions("shingle", "size", "node").mapInArrow(pairs, "a bigint, b bigint")
+            columns = [c.to_numpy() for c in batch.columns]
+            node, size = columns[1:3]
+            for a, b in _gathered(block_pairs(*columns[:1], *columns[2:])):
+                a, b = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
+                _, once = np.unique(np.stack([node[a], node[b]], axis=1), axis=0, return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x[y[once]]) for x in (node, size) for y in (a, b)], ["a", "b", "size_a", "size_b"])
+
+    found = rows.repartition("list").sortWithinPartitions("list", "size", "place").mapInArrow(pairs, "a bigint, b bigint, size_a int, size_b int")
     return found.distinct().join(led, ["a", "b"], "left_anti")
 
 
+def block_pairs(lists: np.ndarray, size: np.ndarray, place: np.ndarray, component: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one list that may reach the threshold but are in different components.
+
+    Rows are in order of list, size and place; those of one list and size are a
+    block.  Rows outside a list's most frequent component look through its
+    blocks, from their own one up and down until sizes are too far apart.  Of two
+    parts of a long list (``side`` -1 and 1) only rows of different ones are paired.
+    """
+    size, place = size.astype(np.int64), place.astype(np.int64)
+    new_list = np.diff(lists, prepend=~lists[:1]) != 0
+    in_list = np.cumsum(new_list) - 1
+    begins = np.flatnonzero(new_list | (np.diff(size, prepend=-1) != 0))
+    block = np.searchsorted(begins, np.arange(len(lists)), side="right") - 1
+    order = np.lexsort((component, in_list))
+    runs = np.flatnonzero((np.diff(in_list[order], prepend=-1) != 0) | (np.diff(component[order], prepend=~component[order[:1]]) != 0))
+    by_length = np.lexsort((np.diff(np.append(runs, len(order))), in_list[order[runs]]))
+    last = np.flatnonzero(np.diff(in_list[order[runs[by_length]]], append=-1) != 0)
+    outside = component != component[order[runs[by_length[last]]]][in_list]
+    located = (block << 32) + place
+    for way in (1, -1):
+        row = np.flatnonzero(outside)
+        to = block[row] + (way < 0) * way
+        while len(row):
+            there = (to >= 0) & (to < len(begins))
+            row, to = row[there], to[there]
+            other = size[begins[to]]
+            near = (in_list[begins[to]] == in_list[row]) & (PERCENT * np.maximum(size[row], other) <= 100 * np.minimum(size[row], other))
+            row, to, other = row[near], to[near], other[near]
+            need = -(-PERCENT * (size[row] + other) // (100 + PERCENT))
+            able = np.flatnonzero(size[row] - place[row] >= need)  # the others skip the whole block
+            start = begins[to[able]]
+            count = np.searchsorted(located, (to[able] << 32) + (other - need)[able], side="right") - start
+            for part in np.split(np.arange(len(able)), np.flatnonzero(np.diff(np.cumsum(count) // PAIRS_AT_ONCE)) + 1):
+                n = count[part]
+                first = np.repeat(row[able[part]], n)
+                second = np.arange(n.sum()) + np.repeat(start[part] - (np.cumsum(n) - n), n)
+                use = (component[first] != component[second]) & ((side[first] == 0) | (side[first] != side[second])) & (~outside[second] | (first < second))
+                yield first[use], second[use]
+            to = to + way
+
+
+def _gathered(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same pairs in fewer and larger arrays."""
+    held, count = [], 0
+    for pair in pairs:
+        if not len(pair[0]):
+            continue
+        held.append(pair)
+        count += len(pair[0])
+        if count >= PAIRS_AT_ONCE:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, count = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _derived_links(docs: DataFrame, rows: DataFrame, pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b, size_a, size_b`` that link, by the answers of their leaders where these decide.
+
+    ``links`` (``a, b, leader, size_a, size_b, common``) are links to a leader.
+    """
+    of_a = F.col("leader") == F.col("b")  # a is the member
+    more, less = (F.when(of_a, F.col(x)).otherwise(F.col(y)) - F.col("common") for x, y in (("size_a", "size_b"), ("size_b", "size_a")))
+    members = links.select(F.when(of_a, F.col("a")).otherwise(F.col("b")).alias("node"), "leader", more.alias("more"), less.alias("less"))
+    nearest = F.min(F.struct((F.col("more") + F.col("less")).alias("apart"), "leader", "more", "less")).alias("nearest")
+    leaders = links.select(F.col("leader").alias("node")).distinct()
+    homes = checkpointed(members.join(leaders, "node", "left_anti").groupBy("node").agg(nearest).select("node", "nearest.leader", "nearest.more", "nearest.less"))
+    for end in ("a", "b"):
+        home = homes.select(F.col("node").alias(end), F.col("leader").alias(f"leader_{end}"), F.col("more").alias(f"more_{end}"), F.col("less").alias(f"less_{end}"))
+        pairs = pairs.join(home, end, "left").withColumn(f"leader_{end}", F.coalesce(f"leader_{end}", end))
+    pairs = pairs.na.fill(0, ["more_a", "more_b", "less_a", "less_b"])
+    pairs = pairs.withColumn("x", F.least("leader_a", "leader_b")).withColumn("y", F.greatest("leader_a", "leader_b"))
+    answers = _overlaps(docs, rows, checkpointed(pairs.select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()))
+    answered = pairs.join(answers.select(F.col("a").alias("x"), F.col("b").alias("y"), "common"), ["x", "y"])
+    least, most = F.col("common") - F.col("less_a") - F.col("less_b"), F.col("common") + F.col("more_a") + F.col("more_b")
+    answered = checkpointed(answered.where(_similar(most)).select("a", "b", _similar(least).alias("sure")))
+    return answered.where("sure").select("a", "b").unionByName(_overlaps(docs, rows, answered.where("not sure").select("a", "b")).where(_similar(F.col("common"))).select("a", "b"))
+
+
 def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, with no shingle's list cut between two batches."""
     held: list[pa.RecordBatch] = []
@@ -235,12 +320,13 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     lists = _index_lists(docs, counts)
     leader = lists.groupBy("shingle").agg(F.min(F.struct((F.col("place") / F.col("size")).alias("at"), F.col("node"), F.col("size"))).alias("leader"))
     led = lists.join(leader, "shingle").where((F.col("node") != F.col("leader.node")) & (PERCENT * F.greatest("size", "leader.size") <= 100 * F.least("size", "leader.size")))
-    led = checkpointed(led.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
+    led = checkpointed(led.groupBy(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).agg(F.min("leader.node").alias("leader")))
     ids = rows.where(F.col("node").isNotNull()).groupBy("doc_id").agg(F.min("node").alias("a"), F.collect_set("node").alias("all")).where(F.size("all") > 1)
-    links = checkpointed(_linked(docs, rows, led).unionByName(ids.select("a", F.explode("all").alias("b")).where("a < b")))
+    near = checkpointed(_overlaps(docs, rows, led).where(_similar(F.col("common"))))
+    links = checkpointed(near.select("a", "b").unionByName(ids.select("a", F.explode("all").alias("b")).where("a < b")))
     labels = _labels(links)
-    more = checkpointed(_left_over(lists, labels, led))
-    labels = _labels(links.unionByName(_linked(docs, rows, more)))
+    more = checkpointed(_left_over(lists, labels, led.select("a", "b")))
+    labels = _labels(links.unionByName(_derived_links(docs, rows, more, near)))
     named = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -349,3 +349,32 @@ def test_near_copies_link_through_each_other(spark):
         chain.append(edited(chain[-1], k, 3))
     rows = [(i, t, "s") for i, t in enumerate(chain)]
     assert tuples(jaccard.jaccard_components(documents(spark, rows))) == link_components(rows)
+
+
+def test_block_pairs_are_those_that_sizes_and_positions_allow():
+    pick = np.random.default_rng(3)
+    n = 900
+    size = pick.integers(20, 60, n)
+    rows = np.stack([pick.integers(-2, 3, n), size, (pick.random(n) * size / 4).astype(int), pick.choice([1, 1, 1, 2, 5, 7, 8, 9], n), pick.choice([-1, 1], n)], axis=1)
+    rows[:, 4] *= rows[:, 0] > 0  # lists that are not divided
+    rows = rows[np.lexsort(rows.T[[2, 1, 0]])]
+    want = set()
+    for i, (of, s, p, c, part) in enumerate(rows.tolist()):
+        for j, (of_j, t, q, d, other) in enumerate(rows[:i].tolist()):
+            if of == of_j and c != d and (part != other or part == 0) and 175 * min(s - p, t - q) >= 75 * (s + t):
+                want.add((j, i))
+    got = [(min(a, b), max(a, b)) for first, second in jaccard.block_pairs(*rows.T) for a, b in zip(first.tolist(), second.tolist())]
+    assert len(got) == len(set(got)) and set(got) == want and want
+
+
+@pytest.mark.parametrize("list_rows", [jaccard.LIST_ROWS, 3])
+def test_groups_of_near_copies_link_through_members_of_other_groups(spark, monkeypatch, list_rows):
+    monkeypatch.setattr(jaccard, "LIST_ROWS", list_rows)
+    rows = []
+    for group in range(6):
+        # Each text replaces further words of the last, so that only neighbours link across a group.
+        text = prose(40 + group, 160).split(" ")
+        for step in range(12):
+            text[12 * step : 12 * step + 4] = prose(900 + 20 * group + step, 4).split(" ")
+            rows += [(1000 * step + 10 * group + copy, edited(" ".join(text), copy, copy // 2), "s") for copy in range(4)]
+    assert tuples(jaccard.jaccard_components(documents(spark, rows))) == link_components(rows)
