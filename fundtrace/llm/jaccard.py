@@ -318,8 +318,10 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     rows, counts = _sized(docs)
     lists = _index_lists(docs, counts)
-    leader = lists.groupBy("shingle").agg(F.min(F.struct((F.col("place") / F.col("size")).alias("at"), F.col("node"), F.col("size"))).alias("leader"))
-    led = lists.join(leader, "shingle").where((F.col("node") != F.col("leader.node")) & (PERCENT * F.greatest("size", "leader.size") <= 100 * F.least("size", "leader.size")))
+    leader = lists.groupBy("shingle").agg(F.min(F.struct((F.col("place") / F.col("size")).alias("at"), "node", "size", "place")).alias("leader"))
+    # What this leaves out is found in step 4, by the first shingle that two sets have in common.
+    rest = F.least(F.col("size") - F.col("place"), F.col("leader.size") - F.col("leader.place"))
+    led = lists.join(leader, "shingle").where((F.col("node") != F.col("leader.node")) & ((100 + PERCENT) * rest >= PERCENT * (F.col("size") + F.col("leader.size"))))
     led = checkpointed(led.groupBy(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).agg(F.min("leader.node").alias("leader")))
     ids = rows.where(F.col("node").isNotNull()).groupBy("doc_id").agg(F.min("node").alias("a"), F.collect_set("node").alias("all")).where(F.size("all") > 1)
     near = checkpointed(_overlaps(docs, rows, led).where(_similar(F.col("common"))))
