@@ -49,7 +49,7 @@ def stratified_split(rows: DataFrame, seed: int = SEED, test_share: float = TEST
     )
     cut = rows_at_ranks(keyed.select("label", "_h", "txn_id"), "label", ["_h", "txn_id"], wanted, test_share)
     cut = cut.select("label", F.col("_h").alias("cut_h"), F.col("txn_id").alias("cut_id"))
-    marked = keyed.join(cut, "label", "left")
+    marked = keyed.join(F.broadcast(cut), "label", "left")
     is_test = F.col("cut_h").isNotNull() & (
         (F.col("_h") < F.col("cut_h")) | ((F.col("_h") == F.col("cut_h")) & (F.col("txn_id") <= F.col("cut_id")))
     )

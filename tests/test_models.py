@@ -129,3 +129,10 @@ def test_approx_auc_close_to_exact(spark):
 
 def test_feature_order_is_fixed():
     assert FEATURE_COLUMNS[0] == "amount_paid" and FEATURE_COLUMNS[-1] == "from_currency_diversity" and len(FEATURE_COLUMNS) == 14
+
+
+def test_a_class_is_not_gathered_in_one_task(spark):
+    rows = spark.range(0, 400_000, 1, 8).selectExpr("id AS txn_id", "CAST(0 AS DOUBLE) AS label")
+    split = models.stratified_split(rows)
+    assert split.where("split = 'test'").count() == 80_000
+    assert split.select(F.spark_partition_id()).distinct().count() > 1
