@@ -136,3 +136,11 @@ def test_a_class_is_not_gathered_in_one_task(spark):
     split = models.stratified_split(rows)
     assert split.where("split = 'test'").count() == 80_000
     assert split.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_training_rows_are_dealt_into_tasks_of_bounded_size(spark, monkeypatch):
+    rows = spark.range(20_000).withColumnRenamed("id", "txn_id").coalesce(1)
+    assert models.in_tasks(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(models, "TASK_ROWS", 1000)
+    sizes = models.in_tasks(rows).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(sizes) == 20 and sum(sizes) == 20_000 and max(sizes) < 1500
