@@ -239,6 +239,27 @@ def test_copies_are_found_among_many_places_of_a_common_phrase(spark):
     assert found == {(1000 + i, 1000 + i % 3) for i in range(3, 9)}
 
 
+@pytest.mark.parametrize("batch_rows", [10_000, 7])
+def test_chains_of_near_copies_stay_linked(spark, batch_rows):
+    # Each text has its passage moved on by some words, so that only neighbours share 50 of them.
+    rows = []
+    for k in range(40):
+        text = prose(60_000 + k, 120).split(" ")
+        for i, place in enumerate((1, 0, 2) if k % 2 else (0, 1, 2)):
+            part = text[18 * place : 18 * place + 70]
+            rows += [(1000 * copy + 10 * k + i, f"{prose(61_000 + 1000 * copy + 10 * k + i, 70)} {' '.join(part)} {prose(90_000 + 1000 * copy + 10 * k + i, 70)}", "s") for copy in range(3)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        found = [(r["doc_id"], r["other_id"]) for r in passages.shared_passages(documents(spark, rows)).collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    group = {i: i for i, *_ in rows}
+    for a, b in found:
+        assert a % 1000 // 10 == b % 1000 // 10
+        group = {i: group[b] if g == group[a] else g for i, g in group.items()}
+    assert len(set(group.values())) == 40
+
+
 def test_separate_passages_have_a_row_each(spark):
     first, second = prose(31, 60), prose(32, 70)
     rows = [(1, f"{first} {prose(33, 100)} {second}", "s"), (2, f"{prose(34, 5)} {first} {prose(35, 110)} {second} {prose(36, 9)}", "s")]
