@@ -5,7 +5,7 @@ Profiles are keyed aggregations joined back to the transfers with a
 null-safe key, instead of unordered window functions: the aggregation is
 partial-aggregated before its shuffle, so a hot account never becomes one
 window partition.  Distinct counts are exact by default; the approximate
-variant uses HyperLogLog++ sketches for very large inputs.  Its default
+variant uses HyperLogLog sketches for very large inputs.  Its default
 relative standard error of 2 % keeps every estimate within the larger of one
 and 15 % of the exact count on small and hot accounts alike; 5 % sketches
 are smaller but miss that bound on a few small accounts.
@@ -13,7 +13,9 @@ are smaller but miss that bound on a few small accounts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrace.functions.columns import amount_ratio, is_cross_currency, is_night
@@ -48,9 +50,16 @@ def format_dictionary(clean_rows: DataFrame) -> DataFrame:
     )
 
 
+def _estimated_distinct(column: str, rsd: float) -> Column:
+    """The estimated number of distinct values, null left out, from a sketch that is small for few values."""
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))  # as sketches leave out empty text
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, size))
+
+
 def sender_profile(clean_rows: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """Whole-history behaviour per sending account (null senders form one group)."""
-    distinct = (lambda c: F.approx_count_distinct(c, rsd)) if approximate else F.count_distinct
+    distinct = (lambda c: _estimated_distinct(c, rsd)) if approximate else F.count_distinct
     return clean_rows.groupBy("from_account").agg(
         F.count(F.lit(1)).alias("from_tx_count"),
         F.avg("amount_paid").alias("from_tx_avg_amt"),
@@ -62,7 +71,7 @@ def sender_profile(clean_rows: DataFrame, approximate: bool = False, rsd: float
 
 def receiver_profile(clean_rows: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """Whole-history behaviour per receiving account (null receivers form one group)."""
-    distinct = (lambda c: F.approx_count_distinct(c, rsd)) if approximate else F.count_distinct
+    distinct = (lambda c: _estimated_distinct(c, rsd)) if approximate else F.count_distinct
     return clean_rows.groupBy("to_account").agg(
         F.count(F.lit(1)).alias("to_tx_count"),
         F.avg("amount_received").alias("to_tx_avg_amt"),

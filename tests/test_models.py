@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from fundtrace.operators import metrics, models
+from fundtrace.operators import features, metrics, models
 from fundtrace.plans import features as feature_jobs
 from fundtrace.plans import models as model_jobs
 from fundtrace.plans import reports as report_jobs
@@ -93,6 +93,13 @@ def test_metrics_agree_with_mllib_evaluators(spark):
         assert math.isclose(ours[key], mllib, rel_tol=1e-9)
 
 
+def test_estimated_profiles_keep_small_sketches_and_count_empty_text(spark):
+    rows = spark.createDataFrame([("a", "", "X", 1.0), ("a", "b", None, 2.0), ("a", None, None, 3.0), ("b", None, None, 4.0)], "from_account string, to_account string, payment_currency string, amount_paid double")
+    found = features.sender_profile(rows, approximate=True)
+    assert "hll_sketch_agg" in found._jdf.queryExecution().toString()  # a few bytes for an account with few values
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 3, 2.0, 3.0, 2, 1), ("b", 1, 4.0, 4.0, 0, 0)]
+
+
 def test_approximate_profiles_and_percentiles_within_bounds(spark):
     folder = data_dir("sf0.01")
     exact = {r["from_account"]: r for r in feature_jobs.sender_profile(spark, folder).collect()}
